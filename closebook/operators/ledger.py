@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 
 from closebook.sources.contracts import CONTRACTS
 
+# Which copy of a ledger line counts: the earliest load. Copies loaded at the
+# same instant are ordered by their other values, in this order with NULL
+# last, so the choice never depends on how the rows were partitioned.
+COPY_ORDER = ["loaded_at", "journal_id", "month_start", "account_id", "amount_usd",
+              "department_id", "region_id", "business_line", "customer_id", "project_id",
+              "vendor_id", "posting_date", "source_system", "line_description"]
+
 
 def dimension(tables, name: str) -> DataFrame:
     """A dimension table, broadcast when its contract bounds it to a few rows.
@@ -29,10 +36,12 @@ def ledger_lines(gl: DataFrame) -> DataFrame:
 
     ``row_number() == 1`` over the id lets Spark keep only the first copy per
     id on each map task before the shuffle, so re-sent and doubled lines
-    cost almost nothing to exchange. Copies loaded at the same instant are
-    exact copies, so any of them may stand for the line.
+    cost almost nothing to exchange. Ties are broken on the columns ``gl``
+    carries (a caller selects only what it reports, so wide memo columns
+    are never shuffled for the tie-break).
     """
-    first_copy = Window.partitionBy("gl_line_id").orderBy(F.col("loaded_at").asc_nulls_last())
+    order = [F.col(c).asc_nulls_last() for c in COPY_ORDER if c in gl.columns]
+    first_copy = Window.partitionBy("gl_line_id").orderBy(*order)
     return (gl.withColumn("_copy", F.row_number().over(first_copy))
             .where(F.col("_copy") == 1)
             .drop("_copy"))

@@ -68,7 +68,7 @@ def scenario_pnl_detail(tables, cfg: ReviewConfig = DEFAULT_CONFIG,
     parts = []
     if cfg.actual_label in wanted:
         actual = (ledger_lines(tables["fact_gl_actuals"].select(
-                      "gl_line_id", "loaded_at", "month_start", "account_id", "department_id",
+                      "gl_line_id", "loaded_at", "journal_id", "month_start", "account_id", "department_id",
                       "region_id", "business_line", "customer_id", "project_id", "amount_usd"))
                   .withColumn("scenario", F.lit(cfg.actual_label)))
         parts.append(actual.select(fact_columns))

@@ -1,0 +1,2 @@
+-- needs: aging
+SELECT * FROM ar_aging

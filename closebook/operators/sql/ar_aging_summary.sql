@@ -1,0 +1,7 @@
+-- needs: aging
+SELECT aging_bucket, count(*)::BIGINT AS invoice_count,
+  round(sum(outstanding_usd), 2)::DECIMAL(18,2) AS outstanding_usd,
+  round(sum(outstanding_usd) / sum(sum(outstanding_usd)) OVER (), 4)::DOUBLE AS share_of_open_ar
+FROM ar_aging GROUP BY aging_bucket
+ORDER BY CASE aging_bucket WHEN 'Current' THEN 1 WHEN '1-30 days' THEN 2 WHEN '31-60 days' THEN 3
+  WHEN '61-90 days' THEN 4 ELSE 5 END

@@ -1,0 +1,6 @@
+-- needs: aging
+SELECT region_name, count(*)::BIGINT AS open_invoices,
+  round(sum(outstanding_usd), 2)::DECIMAL(18,2) AS open_ar_usd,
+  round(coalesce(sum(outstanding_usd) FILTER (WHERE aging_bucket <> 'Current'), 0), 2)::DECIMAL(18,2) AS past_due_usd,
+  round(coalesce(sum(outstanding_usd) FILTER (WHERE aging_bucket <> 'Current'), 0) / nullif(sum(outstanding_usd), 0), 4)::DOUBLE AS past_due_share
+FROM ar_aging GROUP BY region_name

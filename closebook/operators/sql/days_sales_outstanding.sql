@@ -1,0 +1,7 @@
+-- needs: detail, aging
+, ar AS (SELECT sum(outstanding_usd) AS open FROM ar_aging),
+rev AS (SELECT coalesce(sum(total_revenue_usd), 0) AS rev FROM monthly_pnl
+        WHERE scenario = 'Actual' AND month_start BETWEEN DATE '2026-04-01' AND DATE '2026-06-01')
+SELECT round(open, 2)::DECIMAL(18,2) AS open_ar_usd, round(rev, 2)::DECIMAL(18,2) AS trailing_revenue_usd,
+  91 AS days_in_window, round(open * 91 / nullif(rev, 0), 2)::DOUBLE AS dso_days
+FROM ar, rev

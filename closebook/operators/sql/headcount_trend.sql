@@ -1,0 +1,7 @@
+-- needs: headcount
+SELECT month_start, sum(fte)::DECIMAL(18,1) AS total_fte,
+  coalesce(sum(fte) FILTER (WHERE department_name = 'Professional Services'), 0)::DECIMAL(18,1) AS services_fte,
+  round(coalesce(sum(personnel_cost_usd) FILTER (WHERE department_name = 'Professional Services'), 0), 2)::DECIMAL(18,2) AS services_personnel_cost_usd,
+  max(services_utilization_pct) AS services_utilization_pct
+FROM headcount_utilization WHERE month_start >= DATE '2025-01-01'
+GROUP BY month_start ORDER BY month_start

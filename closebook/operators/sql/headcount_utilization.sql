@@ -1,0 +1,2 @@
+-- needs: headcount
+SELECT * FROM headcount_utilization

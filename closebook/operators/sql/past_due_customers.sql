@@ -1,0 +1,10 @@
+-- needs: aging
+, s AS (
+  SELECT customer_id, customer_name, segment, region_name, sum(outstanding_usd) AS due,
+    count(*) AS n, max(days_past_due) AS oldest
+  FROM ar_aging WHERE aging_bucket <> 'Current' GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY due DESC, customer_id)::BIGINT AS past_due_rank,
+  customer_id, customer_name, segment, region_name, round(due, 2)::DECIMAL(18,2) AS past_due_usd,
+  n::BIGINT AS past_due_invoices, oldest::BIGINT AS oldest_days_past_due
+FROM s ORDER BY past_due_rank LIMIT 20
