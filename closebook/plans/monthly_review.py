@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
 from closebook.operators import (audit, controls, planning, pnl, receivables, revenue,
                                  services, validation)
-from closebook.sources.loader import FinanceTables
+from closebook.sources import extracts, views
+from closebook.sources.loader import FinanceTables, table_path
+from closebook.sources.workspace import work_folder
+from closebook.streaming import ledger as ledger_stream
+from closebook.streaming import period_publish
 
 
 def tables_at(spark: SparkSession, path: str) -> FinanceTables:
@@ -332,3 +336,51 @@ def monthly_tie_out(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFram
 
 def plan_version_summary(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     return controls.plan_version_summary(tables_at(spark, path)["fact_plan"])
+
+
+# Publishing, views and streaming -------------------------------------------
+
+# The seven dashboard extracts, each the full result of the report of that name.
+BI_EXTRACTS = ["monthly_pnl", "arr_bridge_monthly", "monthly_kpi", "ar_aging", "variance_ytd",
+               "close_controls", "customer_ttm"]
+
+
+def publish_bi_extracts(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
+                        folder: str | None = None) -> DataFrame:
+    """Write the dashboard extracts as CSV folders, replacing earlier ones; rows written per extract."""
+    folder = folder or work_folder(spark, "bi_extracts", path)
+    reports = {name: globals()[name](spark, path, cfg) for name in BI_EXTRACTS}
+    return extracts.export_extracts(spark, reports, folder)
+
+
+def register_reporting_views(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Make the nine reporting views queryable by name in SQL; rows per view."""
+    return views.register_reporting_views(tables_at(spark, path), cfg)
+
+
+def ledger_stream_ingest(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
+                         folder: str | None = None) -> DataFrame:
+    """Stream the ledger into a table holding each line once; the table afterwards."""
+    folder = folder or work_folder(spark, "ledger_stream", path)
+    source = table_path(path, "fact_gl_actuals")
+    ledger_stream.ingest_ledger(spark, source, f"{folder}/ledger", f"{folder}/_checkpoint",
+                                totals_table=f"{folder}/monthly_actuals")
+    return ledger_stream.read_ledger_table(spark, f"{folder}/ledger")
+
+
+def streaming_monthly_actuals(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
+                              folder: str | None = None) -> DataFrame:
+    """Actual totals per period and account kept by the ledger stream."""
+    folder = folder or work_folder(spark, "ledger_stream", path)
+    source = table_path(path, "fact_gl_actuals")
+    ledger_stream.ingest_ledger(spark, source, f"{folder}/ledger", f"{folder}/_checkpoint",
+                                totals_table=f"{folder}/monthly_actuals")
+    return ledger_stream.read_monthly_actuals(spark, f"{folder}/monthly_actuals")
+
+
+def close_month_publish(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
+                        actuals_table: str | None = None) -> DataFrame:
+    """Publish the closing month's ledger lines into the actuals table; that period afterwards."""
+    actuals_table = actuals_table or work_folder(spark, "actuals", path)
+    gl = tables_at(spark, path)["fact_gl_actuals"]
+    return period_publish.publish_period(spark, gl, actuals_table, cfg.closing_month)
