@@ -34,11 +34,11 @@ def dimension(tables, name: str) -> DataFrame:
 def ledger_lines(gl: DataFrame) -> DataFrame:
     """One row per ``gl_line_id``: the copy with the earliest ``loaded_at``.
 
-    ``row_number() == 1`` over the id lets Spark keep only the first copy per
-    id on each map task before the shuffle, so re-sent and doubled lines
-    cost almost nothing to exchange. Ties are broken on the columns ``gl``
-    carries (a caller selects only what it reports, so wide memo columns
-    are never shuffled for the tie-break).
+    The ledger is exchanged once on ``gl_line_id`` (only the columns the
+    caller selected travel) and each id's copies are ordered within its
+    partition; a line has only a few copies, so no task is skewed by an id.
+    Ties are broken on the columns ``gl`` carries (a caller selects only
+    what it reports, so wide memo columns are never shuffled for it).
     """
     order = [F.col(c).asc_nulls_last() for c in COPY_ORDER if c in gl.columns]
     first_copy = Window.partitionBy("gl_line_id").orderBy(*order)

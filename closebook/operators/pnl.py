@@ -93,8 +93,23 @@ def scenario_pnl_detail(tables, cfg: ReviewConfig = DEFAULT_CONFIG,
             .select(DETAIL_COLUMNS))
 
 
+# Grain of the P&L cube: every attribute the P&L reports group or filter on.
+CUBE_GRAIN = ["month_start", "scenario", "account_id", "statement_section", "pnl_line",
+              "department_name", "region_name", "business_line"]
+
+
+def pnl_cube(detail: DataFrame) -> DataFrame:
+    """Scenario detail summed to the grain the P&L reports use.
+
+    Every P&L report is a sum over this cube, which is a few thousand rows
+    however large the ledger grows, so a report pack can build it once
+    (one de-duplication of the ledger) and derive all statements from it.
+    """
+    return detail.groupBy(*CUBE_GRAIN).agg(F.sum("amount_usd").alias("amount_usd"))
+
+
 def monthly_pnl_from_detail(detail: DataFrame) -> DataFrame:
-    """Income statement per month and scenario from scenario detail rows."""
+    """Income statement per month and scenario from scenario detail (or cube) rows."""
     amount = F.col("amount_usd")
     line = F.col("pnl_line")
     section = F.col("statement_section")

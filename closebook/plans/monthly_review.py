@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
 from closebook.operators import (audit, controls, planning, pnl, receivables, revenue,
                                  services, validation)
+from closebook.operators.ledger import dimension
 from closebook.sources import extracts, views
 from closebook.sources.loader import FinanceTables, table_path
 from closebook.sources.workspace import work_folder
@@ -340,17 +341,35 @@ def plan_version_summary(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> Dat
 
 # Publishing, views and streaming -------------------------------------------
 
-# The seven dashboard extracts, each the full result of the report of that name.
-BI_EXTRACTS = ["monthly_pnl", "arr_bridge_monthly", "monthly_kpi", "ar_aging", "variance_ytd",
-               "close_controls", "customer_ttm"]
-
-
 def publish_bi_extracts(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
                         folder: str | None = None) -> DataFrame:
-    """Write the dashboard extracts as CSV folders, replacing earlier ones; rows written per extract."""
+    """Write the seven dashboard extracts as CSV folders, replacing earlier ones.
+
+    Each extract is the full result of the report of the same name; the
+    result has one row per extract with the rows written.
+
+    The P&L extracts share one P&L cube, kept in memory while the pack is
+    written, so the ledger is de-duplicated once for all of them.
+    """
     folder = folder or work_folder(spark, "bi_extracts", path)
-    reports = {name: globals()[name](spark, path, cfg) for name in BI_EXTRACTS}
-    return extracts.export_extracts(spark, reports, folder)
+    t = tables_at(spark, path)
+    cube = pnl.pnl_cube(pnl.scenario_pnl_detail(t, cfg)).persist()
+    try:
+        statement = pnl.monthly_pnl_from_detail(cube)
+        bridge = revenue.arr_bridge_monthly(t["fact_subscription_mrr"])
+        reports = {
+            "monthly_pnl": statement,
+            "arr_bridge_monthly": bridge,
+            "monthly_kpi": pnl.monthly_kpi(statement, bridge, t["fact_headcount_monthly"],
+                                           t["fact_utilization_monthly"], cfg),
+            "ar_aging": receivables.ar_aging(t),
+            "variance_ytd": pnl.variance_ytd_from_detail(cube, dimension(t, "dim_account"), cfg),
+            "close_controls": controls.close_controls(t, cfg),
+            "customer_ttm": revenue.customer_ttm(revenue.customer_revenue_monthly(t), t, cfg),
+        }
+        return extracts.export_extracts(spark, reports, folder)
+    finally:
+        cube.unpersist()
 
 
 def register_reporting_views(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
