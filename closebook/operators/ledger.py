@@ -35,8 +35,10 @@ def ledger_lines(gl: DataFrame) -> DataFrame:
     """One row per ``gl_line_id``: the copy with the earliest ``loaded_at``.
 
     The ledger is exchanged once on ``gl_line_id`` (only the columns the
-    caller selected travel) and each id's copies are ordered within its
-    partition; a line has only a few copies, so no task is skewed by an id.
+    caller selected travel). Spark keeps the first copy per id on each map
+    task before that exchange (a partial window group limit), so even a line
+    copied into a large share of all rows reaches its reducer as at most one
+    row per map task.
     Ties are broken on the columns ``gl`` carries (a caller selects only
     what it reports, so wide memo columns are never shuffled for it).
     """
@@ -45,3 +47,17 @@ def ledger_lines(gl: DataFrame) -> DataFrame:
     return (gl.withColumn("_copy", F.row_number().over(first_copy))
             .where(F.col("_copy") == 1)
             .drop("_copy"))
+
+
+def ledger_lines_in_months(gl: DataFrame, start, end) -> DataFrame:
+    """Ledger lines (each once) whose counted copy falls in months ``start``..``end``.
+
+    Only ids with some copy in the window can qualify, so the copies are
+    first narrowed to those ids with a semi-join (the month filter reaches
+    the scan, and Spark can prune the other side with a runtime filter),
+    and only their copies are de-duplicated.
+    """
+    in_window = F.col("month_start").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    candidates = gl.where(in_window).select("gl_line_id").distinct()
+    copies = gl.join(candidates, "gl_line_id", "left_semi")
+    return ledger_lines(copies).where(in_window)

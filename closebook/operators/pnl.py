@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
 from closebook.functions.money import date_lit, money, ratio, sum_where
-from closebook.operators.ledger import dimension, ledger_lines
+from closebook.operators.ledger import dimension, ledger_lines, ledger_lines_in_months
 
 # Statement sections and P&L lines of the chart of accounts.
 REVENUE = "Revenue"
@@ -54,27 +54,33 @@ PNL_COLUMNS = [
 
 
 def scenario_pnl_detail(tables, cfg: ReviewConfig = DEFAULT_CONFIG,
-                        scenarios: tuple[str, ...] | None = None) -> DataFrame:
+                        scenarios: tuple[str, ...] | None = None,
+                        months: tuple | None = None) -> DataFrame:
     """Actual, budget and forecast amounts with account, department and region attributes.
 
     Actuals are ledger lines counted once per ``gl_line_id``; plan rows are
     taken as stored, every version. Rows whose account, department or
     region id has no exact match in its dimension are left out. Plan rows
-    carry empty strings for customer and project.
+    carry empty strings for customer and project. ``months`` (first, last)
+    limits the detail to a window, and then only ledger lines with a copy
+    in the window are de-duplicated.
     """
     wanted = scenarios or (cfg.actual_label, cfg.budget_label, cfg.forecast_label)
     fact_columns = ["month_start", "scenario", "account_id", "department_id", "region_id",
                     "business_line", "customer_id", "project_id", "amount_usd"]
     parts = []
     if cfg.actual_label in wanted:
-        actual = (ledger_lines(tables["fact_gl_actuals"].select(
-                      "gl_line_id", "loaded_at", "journal_id", "month_start", "account_id", "department_id",
-                      "region_id", "business_line", "customer_id", "project_id", "amount_usd"))
-                  .withColumn("scenario", F.lit(cfg.actual_label)))
-        parts.append(actual.select(fact_columns))
+        gl = tables["fact_gl_actuals"].select(
+            "gl_line_id", "loaded_at", "journal_id", "month_start", "account_id", "department_id",
+            "region_id", "business_line", "customer_id", "project_id", "amount_usd")
+        lines = ledger_lines(gl) if months is None else ledger_lines_in_months(gl, *months)
+        parts.append(lines.withColumn("scenario", F.lit(cfg.actual_label)).select(fact_columns))
     plan_labels = [s for s in wanted if s != cfg.actual_label]
     if plan_labels:
-        plan = (tables["fact_plan"].where(F.col("plan_scenario").isin(*plan_labels))
+        plan_rows = tables["fact_plan"]
+        if months is not None:
+            plan_rows = plan_rows.where(F.col("month_start").between(date_lit(months[0]), date_lit(months[1])))
+        plan = (plan_rows.where(F.col("plan_scenario").isin(*plan_labels))
                 .withColumnRenamed("plan_scenario", "scenario")
                 .withColumn("customer_id", F.lit(""))
                 .withColumn("project_id", F.lit("")))
@@ -192,7 +198,7 @@ def variance_ytd_from_detail(detail: DataFrame, account: DataFrame,
 
 def variance_ytd(tables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     """Year-to-date actual against budget per P&L line, positive when favorable."""
-    detail = scenario_pnl_detail(tables, cfg, (cfg.actual_label, cfg.budget_label))
+    detail = scenario_pnl_detail(tables, cfg, (cfg.actual_label, cfg.budget_label), cfg.ytd_window)
     return variance_ytd_from_detail(detail, dimension(tables, "dim_account"), cfg)
 
 
@@ -213,7 +219,7 @@ def variance_by_dimension(tables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFra
     """
     start, end = cfg.ytd_window
     scenario = F.col("scenario")
-    detail = scenario_pnl_detail(tables, cfg, (cfg.actual_label, cfg.budget_label))
+    detail = scenario_pnl_detail(tables, cfg, (cfg.actual_label, cfg.budget_label), cfg.ytd_window)
     grain = (detail.where(F.col("month_start").between(date_lit(start), date_lit(end))
                           & (F.col("statement_section") != DEPRECIATION_SECTION))
              .groupBy("business_line", "region_name", "department_name", "account_id",
@@ -244,7 +250,7 @@ def forecast_actuals_consistency(tables, cfg: ReviewConfig = DEFAULT_CONFIG) ->
     """Closed plan-year months: forecast against actual per month and P&L line."""
     start, end = cfg.ytd_window
     scenario = F.col("scenario")
-    detail = scenario_pnl_detail(tables, cfg, (cfg.actual_label, cfg.forecast_label))
+    detail = scenario_pnl_detail(tables, cfg, (cfg.actual_label, cfg.forecast_label), cfg.ytd_window)
     sums = (detail.where(F.col("month_start").between(date_lit(start), date_lit(end)))
             .groupBy("month_start", "pnl_line")
             .agg(sum_where(scenario == cfg.actual_label, "amount_usd").alias("actual"),

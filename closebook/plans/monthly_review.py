@@ -8,6 +8,8 @@ columns it needs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
@@ -189,8 +191,9 @@ def past_due_customers(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataF
 def days_sales_outstanding(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approximate days sales outstanding at the as-of date."""
     t = tables_at(spark, path)
-    return receivables.days_sales_outstanding(
-        receivables.ar_aging(t), pnl.monthly_pnl(t, cfg, (cfg.actual_label,)), cfg)
+    statement = pnl.monthly_pnl_from_detail(
+        pnl.scenario_pnl_detail(t, cfg, (cfg.actual_label,), cfg.dso_window))
+    return receivables.days_sales_outstanding(receivables.ar_aging(t), statement, cfg)
 
 
 # Revenue rules -------------------------------------------------------------
@@ -240,13 +243,16 @@ def churned_customers(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFr
 
 def growth_budget(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     """Plan-year revenue budget grown from prior-year actuals."""
-    detail = pnl.scenario_pnl_detail(tables_at(spark, path), cfg, (cfg.actual_label,))
+    prior_year = (dt.date(cfg.prior_year, 1, 1), dt.date(cfg.prior_year, 12, 1))
+    detail = pnl.scenario_pnl_detail(tables_at(spark, path), cfg, (cfg.actual_label,), prior_year)
     return planning.growth_budget(detail, cfg)
 
 
 def reforecast(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     """Second-quarter revenue reforecast from actuals and adjusted budget."""
-    detail = pnl.scenario_pnl_detail(tables_at(spark, path), cfg, (cfg.actual_label, cfg.budget_label))
+    plan_year = (cfg.plan_year_start, cfg.plan_year_end)
+    detail = pnl.scenario_pnl_detail(tables_at(spark, path), cfg, (cfg.actual_label, cfg.budget_label),
+                                     plan_year)
     return planning.reforecast(detail, cfg)
 
 

@@ -14,10 +14,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    # Ledger copies of one line arrive in different loads (files), so a
-    # map-side "first row per key" before the shuffle almost never removes
-    # a row but sorts every map task's output; the reduce side sorts anyway.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 

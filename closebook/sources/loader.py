@@ -45,16 +45,45 @@ def check_schema(df: DataFrame, contract: TableContract) -> DataFrame:
     return df
 
 
+# Local Parquet sources whose footer schema already matched their contract,
+# with the size and modification time of their files when it was checked.
+_VERIFIED: dict[tuple[str, str], tuple] = {}
+
+
+def _file_signature(path: str):
+    """Sizes and modification times of a local file or folder; None if not local."""
+    if not os.path.exists(path):
+        return None
+    if os.path.isfile(path):
+        st = os.stat(path)
+        return ((path, st.st_size, st.st_mtime_ns),)
+    found = []
+    for root, _, files in os.walk(path):
+        for name in files:
+            st = os.stat(os.path.join(root, name))
+            found.append((os.path.join(root, name), st.st_size, st.st_mtime_ns))
+    return tuple(sorted(found))
+
+
 def load_table(spark: SparkSession, path: str, contract: TableContract,
                fmt: str = "parquet") -> DataFrame:
     """Read one source table and verify it against its contract.
 
     ``fmt`` is ``parquet`` (schema taken from the footer and compared) or
     ``csv`` (header names checked, the declared types enforced and any
-    malformed value failing the read).
+    malformed value failing the read). A local Parquet source whose files
+    have not changed since their footer last matched is read with the
+    declared schema directly, skipping the footer read.
     """
     if fmt == "parquet":
-        return check_schema(spark.read.parquet(path), contract)
+        signature = _file_signature(path)
+        key = (path, contract.name)
+        if signature is not None and _VERIFIED.get(key) == signature:
+            return spark.read.schema(contract.schema).parquet(path)
+        df = check_schema(spark.read.parquet(path), contract)
+        if signature is not None:
+            _VERIFIED[key] = signature
+        return df
     if fmt == "csv":
         df = (spark.read.schema(contract.schema)
               .option("header", True)
