@@ -261,3 +261,36 @@ def churned_customers(mrr: DataFrame, customer: DataFrame,
     return (churn.join(customer.select("customer_id", "customer_name", "segment"), "customer_id", "left")
             .select("customer_id", "month_start", "customer_name", "segment",
                     money(F.col("churn") * 12).alias("churn_arr_usd")))
+
+
+def net_revenue_retention(mrr: DataFrame) -> DataFrame:
+    """Trailing-twelve-month net and gross revenue retention per month.
+
+    The base is every customer with a positive balance twelve months
+    earlier; retained ARR is the same customers' ARR now (expansion in,
+    contraction and churn out, new customers excluded), and gross retained
+    ARR caps each customer at its starting ARR. Balances are the month's
+    summed ending MRR, negative as zero, missing as zero.
+    """
+    balances = (mrr.groupBy("customer_id", "month_start")
+                .agg(F.sum("ending_mrr_usd").alias("balance"))
+                .withColumn("balance", F.greatest(F.col("balance"), zero_money())))
+    months = mrr.select("month_start").distinct()
+    base = (balances.where(F.col("balance") > 0)
+            .select("customer_id", F.add_months("month_start", 12).alias("month_start"),
+                    F.col("balance").alias("then")))
+    now = balances.select("customer_id", "month_start", F.col("balance").alias("now"))
+    joined = (base.join(months, "month_start")
+              .join(now, ["customer_id", "month_start"], "left")
+              .withColumn("now", F.coalesce(F.col("now"), zero_money())))
+    sums = joined.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("base_customers"),
+        F.sum("then").alias("then"), F.sum("now").alias("now"),
+        F.sum(F.least(F.col("now"), F.col("then"))).alias("kept"))
+    return sums.select(
+        "month_start", F.col("base_customers").cast("bigint"),
+        money(F.col("then") * 12).alias("starting_arr_usd"),
+        money(F.col("now") * 12).alias("retained_arr_usd"),
+        money(F.col("kept") * 12).alias("gross_retained_arr_usd"),
+        ratio("now", "then").alias("net_revenue_retention"),
+        ratio("kept", "then").alias("gross_revenue_retention"))

@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
-from closebook.operators import (audit, controls, planning, pnl, receivables, revenue,
-                                 services, validation)
+from closebook.operators import (audit, controls, ledger_reports, planning, pnl, receivables,
+                                 revenue, services, validation)
 from closebook.operators.ledger import dimension
 from closebook.sources import extracts, views
 from closebook.sources.loader import FinanceTables, table_path
@@ -409,3 +409,20 @@ def close_month_publish(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
     actuals_table = actuals_table or work_folder(spark, "actuals", path)
     gl = tables_at(spark, path)["fact_gl_actuals"]
     return period_publish.publish_period(spark, gl, actuals_table, cfg.closing_month)
+
+
+# Further analyses of the domain ----------------------------------------------
+
+def net_revenue_retention(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Trailing-twelve-month net and gross revenue retention per month."""
+    return revenue.net_revenue_retention(tables_at(spark, path)["fact_subscription_mrr"])
+
+
+def vendor_spend_monthly(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ledger spend per vendor and month with its share of the month."""
+    return ledger_reports.vendor_spend_monthly(tables_at(spark, path)["fact_gl_actuals"])
+
+
+def late_posting_summary(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Lines and amounts posted after their period closed, per period."""
+    return ledger_reports.late_posting_summary(tables_at(spark, path)["fact_gl_actuals"])
