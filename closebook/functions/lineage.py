@@ -9,7 +9,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The folder must be on storage every executor reaches; it is taken from
-    the session and set on the context when the context has none yet.
+    the session and set on the context when the context has none yet. A
+    session that names none checkpoints under its warehouse folder
+    (``spark.sql.warehouse.dir``), the cluster's shared table storage.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -17,7 +19,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for checkpoints")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
