@@ -31,12 +31,12 @@ def global_row_number(df: DataFrame, order: list[Column], rank_column: str,
 
     The range partitioning is written to the checkpoint folder before the
     numbering, so the range of each row is fixed even if a task is retried.
+    Without ``ranges`` adaptive execution sizes the ranges from the data
+    (merging only neighbouring ranges, which keeps them in order).
     """
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
     placed = reliable_checkpoint(
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id()))
     with_range = placed.withColumn("_range", F.shiftright("_row_id", _RECORD_BITS))
     sizes = with_range.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
