@@ -34,6 +34,10 @@ class ReviewConfig:
     budget_label: str = "Budget"
     forecast_label: str = "Q2 Forecast"
 
+    # Plan versions to report (None: every version of the scenario, as stored).
+    budget_version: str | None = None
+    forecast_version: str | None = None
+
     # Ledger accounts that carry the revenue and payroll tie-outs.
     subscription_revenue_accounts: tuple[str, ...] = ("A4000",)
     services_revenue_accounts: tuple[str, ...] = ("A4010", "A4020")

@@ -61,7 +61,8 @@ def scenario_pnl_detail(tables, cfg: ReviewConfig = DEFAULT_CONFIG,
     Actuals are ledger lines counted once per ``gl_line_id``; plan rows are
     taken as stored, every version. Rows whose account, department or
     region id has no exact match in its dimension are left out. Plan rows
-    carry empty strings for customer and project. ``months`` (first, last)
+    carry empty strings for customer and project; a version set in ``cfg``
+    keeps only that version of its scenario. ``months`` (first, last)
     limits the detail to a window, and then only ledger lines with a copy
     in the window are de-duplicated.
     """
@@ -80,6 +81,11 @@ def scenario_pnl_detail(tables, cfg: ReviewConfig = DEFAULT_CONFIG,
         plan_rows = tables["fact_plan"]
         if months is not None:
             plan_rows = plan_rows.where(F.col("month_start").between(date_lit(months[0]), date_lit(months[1])))
+        for label, version in ((cfg.budget_label, cfg.budget_version),
+                               (cfg.forecast_label, cfg.forecast_version)):
+            if version is not None:
+                plan_rows = plan_rows.where((F.col("plan_scenario") != label)
+                                            | (F.col("plan_version") == version))
         plan = (plan_rows.where(F.col("plan_scenario").isin(*plan_labels))
                 .withColumnRenamed("plan_scenario", "scenario")
                 .withColumn("customer_id", F.lit(""))

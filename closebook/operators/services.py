@@ -12,12 +12,6 @@ from closebook.functions.money import MONEY, date_lit, fte, money, ratio, sum_wh
 from closebook.functions.ranking import top_k
 from closebook.operators.ledger import dimension
 
-PROJECT_MARGIN_COLUMNS = [
-    "project_id", "customer_name", "segment", "region_name", "project_type", "contract_type",
-    "start_month", "planned_end_month", "status", "revenue_to_date_usd",
-    "direct_labor_cost_usd", "subcontractor_cost_usd", "travel_cost_usd",
-    "gross_profit_usd", "gross_margin_pct", "realized_bill_rate_usd",
-]
 
 
 def project_margin(tables) -> DataFrame:
@@ -93,20 +87,28 @@ def headcount_utilization(tables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFra
         F.when(services, ratio("billable", "available")).alias("services_utilization_pct"))
 
 
-def headcount_trend(headcount: DataFrame, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+def headcount_trend(headcount: DataFrame, cfg: ReviewConfig = DEFAULT_CONFIG,
+                    utilization: DataFrame | None = None) -> DataFrame:
     """Monthly staffing from the trend start.
 
     FTE sums the already rounded department-region values; utilization is
     the highest regional services value of the month, not a weighted one.
+    Given the utilization facts, utilization is instead hours-weighted
+    (billable over available hours of the month, all regions).
     """
     services = F.col("department_name") == cfg.services_department_name
-    return (headcount.where(F.col("month_start") >= date_lit(cfg.trend_start))
-            .groupBy("month_start")
-            .agg(F.sum("fte").cast("decimal(18,1)").alias("total_fte"),
-                 sum_where(services, "fte").cast("decimal(18,1)").alias("services_fte"),
-                 money(sum_where(services, "personnel_cost_usd")).alias("services_personnel_cost_usd"),
-                 F.max("services_utilization_pct").alias("services_utilization_pct"))
-            .orderBy("month_start"))
+    trend = (headcount.where(F.col("month_start") >= date_lit(cfg.trend_start))
+             .groupBy("month_start")
+             .agg(F.sum("fte").cast("decimal(18,1)").alias("total_fte"),
+                  sum_where(services, "fte").cast("decimal(18,1)").alias("services_fte"),
+                  money(sum_where(services, "personnel_cost_usd")).alias("services_personnel_cost_usd"),
+                  F.max("services_utilization_pct").alias("services_utilization_pct")))
+    if utilization is not None:
+        weighted = utilization.groupBy("month_start").agg(
+            ratio(F.sum("billable_hours"), F.sum("available_hours")).alias("weighted"))
+        trend = (trend.join(weighted, "month_start", "left")
+                 .withColumn("services_utilization_pct", F.col("weighted")).drop("weighted"))
+    return trend.orderBy("month_start")
 
 
 def loaded_personnel_cost(headcount: DataFrame, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -106,9 +106,12 @@ def project_margin_exceptions(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -
     return services.project_margin_exceptions(services.project_margin(tables_at(spark, path)), cfg)
 
 
-def headcount_trend(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Monthly total and services FTE, services cost and top regional utilization."""
-    return services.headcount_trend(services.headcount_utilization(tables_at(spark, path), cfg), cfg)
+def headcount_trend(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
+                    weighted_utilization: bool = False) -> DataFrame:
+    """Monthly total and services FTE, services cost and top regional (or hours-weighted) utilization."""
+    t = tables_at(spark, path)
+    utilization = t["fact_utilization_monthly"] if weighted_utilization else None
+    return services.headcount_trend(services.headcount_utilization(t, cfg), cfg, utilization)
 
 
 def ar_aging_summary(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:

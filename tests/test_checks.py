@@ -64,3 +64,15 @@ def test_duplicate_keys_and_orphans(spark):
     report = {r["table_name"]: r for r in audit.source_audit_report(t).collect()}
     assert report["fact_subscription_mrr"]["orphan_rows"] == 1
     assert report["fact_subscription_mrr"]["row_count"] == 4
+
+
+def test_tie_out_by_key_shows_offsetting_months(spark):
+    from closebook.operators.controls import tie_out
+    feb = month(2026, 2)
+    source = spark.createDataFrame([(JAN, d(100)), (feb, d(100))], "month_start date, amount decimal(18,2)")
+    ledger = spark.createDataFrame([(JAN, d(90)), (feb, d(110))], "month_start date, amount decimal(18,2)")
+    checks = [("Revenue ties", source, "amount", ledger, "amount")]
+    [total] = tie_out(checks, "0.05").collect()
+    assert total["difference_usd"] == d(0) and total["status"] == "PASS"
+    monthly = {r["month_start"]: r for r in tie_out(checks, "0.05", ("month_start",)).collect()}
+    assert monthly[JAN]["difference_usd"] == d(10) and monthly[feb]["status"] == "FAIL"

@@ -39,3 +39,20 @@ def test_loaded_cost_and_labor_allocation(spark):
                                          "direct_labor_cost_usd": 3900}])
     [alloc] = services.allocate_project_labor(t).collect()
     assert alloc["allocated_labor_usd"] == d(4000) and alloc["cost_per_available_hour"] == 80.0
+
+
+def test_plan_version_filter_and_weighted_utilization(spark):
+    jan = month(2026, 1)
+    t = tables(spark, fact_plan=[plan(jan, "A4000", 100, version="V1"), plan(jan, "A4000", 120, version="V2")])
+    every = pnl.monthly_pnl(t, ReviewConfig(), ("Budget",)).first()
+    chosen = pnl.monthly_pnl(t, ReviewConfig(budget_version="V2"), ("Budget",)).first()
+    assert every["total_revenue_usd"] == d(220) and chosen["total_revenue_usd"] == d(120)
+    util = [{"employee_id": "E1", "month_start": jan, "region_id": "R1", "available_hours": 100, "billable_hours": 90},
+            {"employee_id": "E2", "month_start": jan, "region_id": "R2", "available_hours": 300, "billable_hours": 150}]
+    hc = [{"employee_id": e, "month_start": jan, "department_id": "D03", "region_id": r, "fte": 1,
+           "total_personnel_cost_usd": 10} for e, r in (("E1", "R1"), ("E2", "R2"))]
+    t = tables(spark, fact_headcount_monthly=hc, fact_utilization_monthly=util)
+    regional = services.headcount_utilization(t)
+    assert services.headcount_trend(regional).first()["services_utilization_pct"] == 0.9
+    weighted = services.headcount_trend(regional, utilization=t["fact_utilization_monthly"]).first()
+    assert weighted["services_utilization_pct"] == 0.6
