@@ -13,7 +13,6 @@ from closebook.functions.ranking import top_k
 from closebook.operators.ledger import dimension
 
 
-
 def project_margin(tables) -> DataFrame:
     """Life-to-date revenue, direct costs, margin and realised bill rate per project.
 
