@@ -294,3 +294,41 @@ def net_revenue_retention(mrr: DataFrame) -> DataFrame:
         money(F.col("kept") * 12).alias("gross_retained_arr_usd"),
         ratio("now", "then").alias("net_revenue_retention"),
         ratio("kept", "then").alias("gross_revenue_retention"))
+
+
+def customer_cohort_retention(mrr: DataFrame) -> DataFrame:
+    """ARR and customers retained by start cohort and months since start.
+
+    A customer's cohort is its first month with a positive balance (summed
+    ending MRR, negative as zero). Balances are summed per cohort and age
+    from the rows that exist, so no customer-by-month grid is built; only
+    the small cohort-by-age grid is filled with zeros for ages where every
+    customer of a cohort has gone.
+    """
+    balances = (mrr.groupBy("customer_id", "month_start")
+                .agg(F.sum("ending_mrr_usd").alias("balance"))
+                .withColumn("balance", F.greatest(F.col("balance"), zero_money())))
+    cohorts = (balances.where(F.col("balance") > 0).groupBy("customer_id")
+               .agg(F.min("month_start").alias("cohort_month")))
+    aged = (balances.join(cohorts, "customer_id")
+            .where(F.col("month_start") >= F.col("cohort_month"))
+            .withColumn("months_since_start",
+                        F.months_between("month_start", "cohort_month").cast("int")))
+    sizes = (aged.where(F.col("months_since_start") == 0).groupBy("cohort_month")
+             .agg(F.count(F.lit(1)).alias("cohort_customers"), F.sum("balance").alias("start")))
+    retained = aged.groupBy("cohort_month", "months_since_start").agg(
+        F.sum("balance").alias("retained"), F.count_if(F.col("balance") > 0).alias("active"))
+    last = mrr.agg(F.max("month_start").alias("last_month"))
+    grid = sizes.crossJoin(last).withColumn(
+        "months_since_start",
+        F.explode(F.sequence(F.lit(0), F.months_between("last_month", "cohort_month").cast("int"))))
+    joined = grid.join(retained, ["cohort_month", "months_since_start"], "left")
+    kept = F.coalesce(F.col("retained"), zero_money())
+    active = F.coalesce(F.col("active"), F.lit(0))
+    return joined.select(
+        "cohort_month", "months_since_start", F.col("cohort_customers").cast("bigint"),
+        money(F.col("start") * 12).alias("starting_arr_usd"),
+        money(kept * 12).alias("retained_arr_usd"),
+        active.cast("bigint").alias("active_customers"),
+        ratio(kept, "start").alias("arr_retention"),
+        F.round(active / F.col("cohort_customers"), 4).alias("logo_retention"))

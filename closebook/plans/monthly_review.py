@@ -429,3 +429,8 @@ def vendor_spend_monthly(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> Dat
 def late_posting_summary(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines and amounts posted after their period closed, per period."""
     return ledger_reports.late_posting_summary(tables_at(spark, path)["fact_gl_actuals"])
+
+
+def customer_cohort_retention(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """ARR and customers retained per start cohort and months since start."""
+    return revenue.customer_cohort_retention(tables_at(spark, path)["fact_subscription_mrr"])
