@@ -45,23 +45,48 @@ def _c(name):
     return F.col(name)
 
 
+def check_mrr_rollforward(mrr: DataFrame) -> DataFrame:
+    """Ending MRR = opening + new + expansion - contraction - churn, to 0.011."""
+    residual = _c("ending_mrr_usd") - (_c("opening_mrr_usd") + _c("new_mrr_usd") + _c("expansion_mrr_usd")
+                                       - _c("contraction_mrr_usd") - _c("churn_mrr_usd"))
+    return check_equation(mrr, "MRR roll-forward", residual, "0.011")
+
+
+def check_invoice_balance(invoice: DataFrame) -> DataFrame:
+    """Invoice amount - paid - outstanding = 0, to 0.01."""
+    residual = _c("invoice_amount_usd") - _c("amount_paid_usd") - _c("outstanding_usd")
+    return check_equation(invoice, "invoice_outstanding_equation", residual, "0.01")
+
+
+def check_personnel_cost(headcount: DataFrame) -> DataFrame:
+    """Total personnel cost = salary + bonus + benefits + payroll taxes, to 0.021."""
+    residual = _c("total_personnel_cost_usd") - (_c("monthly_base_salary_usd") + _c("bonus_accrual_usd")
+                                                 + _c("benefits_usd") + _c("payroll_taxes_usd"))
+    return check_equation(headcount, "Headcount personnel-cost equation", residual, "0.021")
+
+
+def check_utilization_hours(utilization: DataFrame) -> DataFrame:
+    """Available hours = billable + internal + bench, to 0.11."""
+    residual = _c("available_hours") - (_c("billable_hours") + _c("internal_hours") + _c("bench_hours"))
+    return check_equation(utilization, "Utilization hours equation", residual, "0.11")
+
+
+def check_project_profit(project_financials: DataFrame) -> DataFrame:
+    """Gross profit = revenue - labor - subcontractor - travel, to 0.021."""
+    residual = _c("gross_profit_usd") - (_c("revenue_usd") - _c("direct_labor_cost_usd")
+                                         - _c("subcontractor_cost_usd") - _c("travel_cost_usd"))
+    return check_equation(project_financials, "Project gross-profit equation", residual, "0.021")
+
+
 def row_equation_checks(tables) -> DataFrame:
-    """The six accounting identities of the source data."""
-    mrr = _c("ending_mrr_usd") - (_c("opening_mrr_usd") + _c("new_mrr_usd") + _c("expansion_mrr_usd")
-                                  - _c("contraction_mrr_usd") - _c("churn_mrr_usd"))
-    invoice = _c("invoice_amount_usd") - _c("amount_paid_usd") - _c("outstanding_usd")
-    personnel = _c("total_personnel_cost_usd") - (_c("monthly_base_salary_usd") + _c("bonus_accrual_usd")
-                                                  + _c("benefits_usd") + _c("payroll_taxes_usd"))
-    hours = _c("available_hours") - (_c("billable_hours") + _c("internal_hours") + _c("bench_hours"))
-    profit = _c("gross_profit_usd") - (_c("revenue_usd") - _c("direct_labor_cost_usd")
-                                       - _c("subcontractor_cost_usd") - _c("travel_cost_usd"))
+    """The six accounting identities of the source data, one row each."""
     checks = [
         check_region_weights(tables["dim_region"]),
-        check_equation(tables["fact_subscription_mrr"], "MRR roll-forward", mrr, "0.011"),
-        check_equation(tables["fact_invoice"], "invoice_outstanding_equation", invoice, "0.01"),
-        check_equation(tables["fact_headcount_monthly"], "Headcount personnel-cost equation", personnel, "0.021"),
-        check_equation(tables["fact_utilization_monthly"], "Utilization hours equation", hours, "0.11"),
-        check_equation(tables["fact_project_financials"], "Project gross-profit equation", profit, "0.021"),
+        check_mrr_rollforward(tables["fact_subscription_mrr"]),
+        check_invoice_balance(tables["fact_invoice"]),
+        check_personnel_cost(tables["fact_headcount_monthly"]),
+        check_utilization_hours(tables["fact_utilization_monthly"]),
+        check_project_profit(tables["fact_project_financials"]),
     ]
     return reduce(DataFrame.unionByName, checks)
 
