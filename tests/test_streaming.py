@@ -57,3 +57,34 @@ def test_period_publish_replaces_only_its_period(spark, scratch_dir):
     assert first == again and len(first) == 1 and first[0][11] == d(10)
     may = period_publish.read_period(spark, table, MAY).collect()
     assert [r["amount_usd"] for r in may] == [d(7)]
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_stream_and_publish_equal_the_batch_ledger_on_odd_tables(spark, data_root, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from closebook.config import DEFAULT_CONFIG
+    from closebook.operators.ledger import ledger_lines
+    from closebook.plans import monthly_review
+
+    odd = os.path.join(data_root, "odd")
+    gl = monthly_review.tables_at(spark, odd)["fact_gl_actuals"]
+    batch = ledger_lines(gl)
+    streamed = monthly_review.ledger_stream_ingest(spark, odd, folder=os.path.join(scratch_dir, "s"))
+    assert _rows(streamed) == _rows(batch)
+
+    totals = monthly_review.streaming_monthly_actuals(spark, odd, folder=os.path.join(scratch_dir, "s"))
+    expected = batch.groupBy("month_start", "account_id").agg(
+        F.sum("amount_usd").cast("decimal(18,2)").alias("amount_usd"),
+        F.count(F.lit(1)).cast("bigint").alias("line_count"),
+        F.max("loaded_at").alias("last_loaded_at"))
+    assert _rows(totals) == _rows(expected)
+
+    table = os.path.join(scratch_dir, "actuals")
+    published = monthly_review.close_month_publish(spark, odd, actuals_table=table)
+    period = batch.where(F.col("month_start") == F.lit(DEFAULT_CONFIG.closing_month))
+    assert _rows(published) == _rows(period)
+    assert _rows(monthly_review.close_month_publish(spark, odd, actuals_table=table)) == _rows(period)
