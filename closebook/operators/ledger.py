@@ -20,15 +20,24 @@ COPY_ORDER = ["loaded_at", "journal_id", "month_start", "account_id", "amount_us
               "vendor_id", "posting_date", "source_system", "line_description"]
 
 
+# Most rows a dimension may have to be broadcast by name.
+MAX_BROADCAST_ROWS = 100_000
+
+
 def dimension(tables, name: str) -> DataFrame:
-    """A dimension table, broadcast when its contract bounds it to a few rows.
+    """A dimension table, broadcast when it is both declared and found small.
 
-    Dimensions that grow with the business (customers, projects) are left to
-    the optimizer, which broadcasts them only while their measured size stays
-    under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles.
+    Regions, departments and accounts are fixed-size by contract; they are
+    broadcast after their row count (counted once) is confirmed under
+    ``MAX_BROADCAST_ROWS``. Other dimensions, and any that turn out larger,
+    are left to the optimizer, which broadcasts a side only while its
+    measured size stays under ``spark.sql.autoBroadcastJoinThreshold`` and
+    otherwise shuffles both sides.
     """
     df = tables[name]
-    return F.broadcast(df) if CONTRACTS[name].fixed_size else df
+    if CONTRACTS[name].fixed_size and tables.row_count(name) <= MAX_BROADCAST_ROWS:
+        return F.broadcast(df)
+    return df
 
 
 def ledger_lines(gl: DataFrame) -> DataFrame:
