@@ -15,7 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
-QUANTITY = "decimal(9,2)"
 RATE = "decimal(9,4)"
 # Operand type of every ratio: scale-2 values with headroom for sums.
 RATIO_OPERAND = "decimal(18,2)"
@@ -57,7 +56,3 @@ def sum_where(condition: Column, value: Column | str) -> Column:
 
 def date_lit(day: dt.date) -> Column:
     return F.lit(day).cast("date")
-
-
-def decimal_lit(value: str, dtype: str = "decimal(18,6)") -> Column:
-    return F.lit(Decimal(value)).cast(dtype)

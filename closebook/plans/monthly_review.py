@@ -18,7 +18,7 @@ from closebook.operators import (audit, controls, ledger_reports, planning, pnl,
 from closebook.operators.ledger import dimension
 from closebook.sources import extracts, views
 from closebook.sources.loader import FinanceTables, table_path
-from closebook.sources.workspace import work_folder
+from closebook.sources.workspace import stream_checkpoint, work_folder
 from closebook.streaming import ledger as ledger_stream
 from closebook.streaming import period_publish
 
@@ -386,23 +386,31 @@ def register_reporting_views(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) ->
     return views.register_reporting_views(tables_at(spark, path), cfg)
 
 
+def _run_ledger_stream(spark, path, folder: str | None) -> str:
+    """Bring the ledger table and monthly totals up to date; their folder.
+
+    Outputs go to ``folder`` (with the stream checkpoint inside it) or, by
+    default, under the warehouse folder with the checkpoint under the
+    session's streaming checkpoint location when one is set.
+    """
+    checkpoint = f"{folder}/_checkpoint" if folder else stream_checkpoint(spark, "ledger_stream", path)
+    folder = folder or work_folder(spark, "ledger_stream", path)
+    ledger_stream.ingest_ledger(spark, table_path(path, "fact_gl_actuals"), f"{folder}/ledger",
+                                checkpoint, totals_table=f"{folder}/monthly_actuals")
+    return folder
+
+
 def ledger_stream_ingest(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
                          folder: str | None = None) -> DataFrame:
     """Stream the ledger into a table holding each line once; the table afterwards."""
-    folder = folder or work_folder(spark, "ledger_stream", path)
-    source = table_path(path, "fact_gl_actuals")
-    ledger_stream.ingest_ledger(spark, source, f"{folder}/ledger", f"{folder}/_checkpoint",
-                                totals_table=f"{folder}/monthly_actuals")
+    folder = _run_ledger_stream(spark, path, folder)
     return ledger_stream.read_ledger_table(spark, f"{folder}/ledger")
 
 
 def streaming_monthly_actuals(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
                               folder: str | None = None) -> DataFrame:
     """Actual totals per period and account kept by the ledger stream."""
-    folder = folder or work_folder(spark, "ledger_stream", path)
-    source = table_path(path, "fact_gl_actuals")
-    ledger_stream.ingest_ledger(spark, source, f"{folder}/ledger", f"{folder}/_checkpoint",
-                                totals_table=f"{folder}/monthly_actuals")
+    folder = _run_ledger_stream(spark, path, folder)
     return ledger_stream.read_monthly_actuals(spark, f"{folder}/monthly_actuals")
 
 
