@@ -55,3 +55,13 @@ def test_extract_pack_counts_match_reports(spark, sf001, scratch_dir):
     assert written["variance_ytd"] == 7 and written["close_controls"] == 9
     back = spark.read.option("header", True).csv(os.path.join(folder, "monthly_pnl"))
     assert back.count() == written["monthly_pnl"] == monthly_review.monthly_pnl(spark, sf001).count()
+
+
+def test_extract_refuses_to_replace_a_foreign_folder(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "notes")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "keep.txt"), "w") as fh:
+        fh.write("not an extract")  # made-up file standing for someone's own data
+    with pytest.raises(FileExistsError):
+        export_extract(dims(spark)["dim_region"], folder)
+    assert os.path.exists(os.path.join(folder, "keep.txt"))
