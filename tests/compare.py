@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
@@ -12,8 +13,8 @@ from closebook.sources.contracts import FINANCE_TABLES
 from closebook.sources.loader import table_path
 
 # A ratio rounded to 4 places may differ in the last place where the exact
-# quotient is a tie and one side rounds a double.
-RATIO_TOLERANCE = 1.01e-4
+# quotient is a tie and one side rounds a double (RATIO_TOLERANCE=0 for exact).
+RATIO_TOLERANCE = float(os.environ.get("RATIO_TOLERANCE", "1.01e-4"))
 
 
 def duckdb_result(folder: str, sql: str):

@@ -15,7 +15,10 @@ ORDERED = {"pnl_scenario_comparison", "variance_ranking", "arr_trend", "customer
            "past_due_customers", "table_row_counts", "close_controls", "source_audit_report"}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+FOLDERS = os.environ.get("SQL_TEST_FOLDERS", "sf0.01,odd").split(",")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", report_names())
 def test_report_matches_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
