@@ -335,9 +335,23 @@ def invoice_terms_check(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> Data
     return validation.invoice_terms_check(t["fact_invoice"], t["dim_customer"])
 
 
-def close_controls(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The nine close controls with PASS or FAIL."""
-    return controls.close_controls(tables_at(spark, path), cfg)
+# Columns of the controls extract, as written.
+CONTROLS_SCHEMA = ("check_order int, check_name string, difference double, tolerance double, "
+                   "status string, fix_location string")
+
+
+def close_controls(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
+                   folder: str | None = None) -> DataFrame:
+    """Run the nine close controls, write the controls extract, and return it as written.
+
+    All nine run even when some fail. The extract goes to ``folder`` (by
+    default under the warehouse folder) and is read back, so the controls
+    are computed once.
+    """
+    folder = folder or work_folder(spark, "close_controls", path)
+    extracts.export_extract(controls.close_controls(tables_at(spark, path), cfg), folder)
+    return (spark.read.schema(CONTROLS_SCHEMA).option("header", True).csv(folder)
+            .orderBy("check_order"))
 
 
 def monthly_tie_out(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -13,7 +13,7 @@ from closebook.plans import monthly_review
 # Reports that write outputs as they run; their plans are covered by the
 # reports they are built from.
 WRITERS = {"publish_bi_extracts", "ledger_stream_ingest", "streaming_monthly_actuals",
-           "close_month_publish", "register_reporting_views", "tables_at"}
+           "close_month_publish", "register_reporting_views", "close_controls", "tables_at"}
 REPORTS = sorted(name for name, fn in inspect.getmembers(monthly_review, inspect.isfunction)
                  if fn.__module__ == monthly_review.__name__ and name not in WRITERS
                  and not name.startswith("_"))
@@ -28,6 +28,12 @@ def _physical_plan(df) -> str:
     return out.getvalue()
 
 
+def test_close_controls_plan_has_no_python(spark, sf001):
+    from closebook.operators import controls
+    plan = _physical_plan(controls.close_controls(monthly_review.tables_at(spark, sf001)))
+    assert not any(op in plan for op in PYTHON_OPERATORS) and "CartesianProduct" not in plan
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_plan_has_no_python_and_no_cartesian_product(spark, sf001, name):
     plan = _physical_plan(getattr(monthly_review, name)(spark, sf001))
