@@ -24,6 +24,7 @@ from closebook.streaming import period_publish
 
 
 def tables_at(spark: SparkSession, path: str) -> FinanceTables:
+    """The source tables in ``path``, loaded on first use."""
     return FinanceTables.from_folder(spark, path)
 
 
@@ -277,26 +278,32 @@ def load_finance_sources(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> Dat
 
 
 def table_row_counts(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows of every source table, ordered by table name."""
     return audit.table_row_counts(tables_at(spark, path))
 
 
 def column_profile(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Field inventory of every source table: position, type, key position and NULL count."""
     return audit.column_profile(tables_at(spark, path))
 
 
 def sample_rows(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Five rows of each source table in a fixed order, as JSON."""
     return audit.sample_rows(tables_at(spark, path))
 
 
 def duplicate_key_audit(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Declared key values held by more than one row, per table."""
     return audit.duplicate_key_audit(tables_at(spark, path))
 
 
 def primary_key_audit(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each declared key with its duplicated values and NULL-key rows."""
     return audit.primary_key_audit(tables_at(spark, path))
 
 
 def foreign_key_audit(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Child rows whose id matches no parent row, per foreign key."""
     return audit.foreign_key_audit(tables_at(spark, path))
 
 
@@ -307,30 +314,37 @@ def orphan_mrr_rows(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFram
 
 
 def date_coverage(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """First and last month, distinct and missing months of every date column."""
     return audit.date_coverage(tables_at(spark, path))
 
 
 def source_audit_report(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per table: rows, duplicated keys, NULL keys and rows with unresolved ids."""
     return audit.source_audit_report(tables_at(spark, path))
 
 
 def row_equation_checks(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The six accounting identities: largest residual and failing rows."""
     return validation.row_equation_checks(tables_at(spark, path))
 
 
 def invalid_fte_rows(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Headcount rows with FTE at or below zero or above one."""
     return validation.invalid_fte_rows(tables_at(spark, path)["fact_headcount_monthly"])
 
 
 def invalid_utilization_rows(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Utilization rows with negative hours or a rate outside zero to one."""
     return validation.invalid_utilization_rows(tables_at(spark, path)["fact_utilization_monthly"])
 
 
 def invalid_invoice_rows(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Invoices with negative values or paid above the amount."""
     return validation.invalid_invoice_rows(tables_at(spark, path)["fact_invoice"])
 
 
 def invoice_terms_check(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Invoices whose due date is missing or not issue date plus terms."""
     t = tables_at(spark, path)
     return validation.invoice_terms_check(t["fact_invoice"], t["dim_customer"])
 
@@ -355,10 +369,12 @@ def close_controls(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
 
 
 def monthly_tie_out(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The revenue and payroll tie-outs of the close, month by month."""
     return controls.monthly_tie_out(tables_at(spark, path), cfg)
 
 
 def plan_version_summary(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows, months, amount and repeated grain rows per plan scenario and version."""
     return controls.plan_version_summary(tables_at(spark, path)["fact_plan"])
 
 
