@@ -32,23 +32,28 @@ def bucket_order(bucket: str = "aging_bucket"):
     return expr.otherwise(len(AGING_BUCKETS) + 1)
 
 
-def ar_aging(tables) -> DataFrame:
+AGING_COLUMNS = [
+    "invoice_id", "customer_id", "customer_name", "segment", "region_name", "project_id",
+    "invoice_type", "issue_date", "due_date", "invoice_amount_usd", "amount_paid_usd",
+    "outstanding_usd", "invoice_status", "days_past_due", "aging_bucket", "as_of_date",
+]
+
+
+def ar_aging(tables, customer_columns: tuple[str, ...] = ()) -> DataFrame:
     """Open invoices with customer attributes, days past due and aging bucket.
 
     Invoices of unknown customers, or customers in an unknown region, are
-    left out; repeated invoice rows stay as stored.
+    left out; repeated invoice rows stay as stored. ``customer_columns``
+    appends further customer attributes after the standard columns.
     """
     invoices = tables["fact_invoice"].where(F.col("outstanding_usd") > 0)
-    customer = tables["dim_customer"].select("customer_id", "customer_name", "segment", "region_id")
+    customer = tables["dim_customer"].select(
+        "customer_id", "customer_name", "segment", "region_id", *customer_columns)
     region = dimension(tables, "dim_region").select("region_id", "region_name")
     joined = invoices.join(customer, "customer_id").join(region, "region_id")
-    aged = joined.withColumn("days_past_due",
-                             F.datediff("as_of_date", "due_date").cast("bigint"))
-    return aged.select(
-        "invoice_id", "customer_id", "customer_name", "segment", "region_name", "project_id",
-        "invoice_type", "issue_date", "due_date", "invoice_amount_usd", "amount_paid_usd",
-        "outstanding_usd", "invoice_status", "days_past_due",
-        aging_bucket().alias("aging_bucket"), "as_of_date")
+    aged = (joined.withColumn("days_past_due", F.datediff("as_of_date", "due_date").cast("bigint"))
+            .withColumn("aging_bucket", aging_bucket()))
+    return aged.select(*AGING_COLUMNS, *customer_columns)
 
 
 def ar_aging_summary(aging: DataFrame) -> DataFrame:
@@ -63,20 +68,49 @@ def ar_aging_summary(aging: DataFrame) -> DataFrame:
             .orderBy(bucket_order()))
 
 
-def ar_exposure_by_region(aging: DataFrame) -> DataFrame:
-    """Open and past-due receivables per customer region."""
+def ar_exposure(aging: DataFrame, by: str = "region_name") -> DataFrame:
+    """Open and past-due receivables per value of ``by`` (a missing due date is past due)."""
     past_due = F.col("aging_bucket") != "Current"
-    sums = aging.groupBy("region_name").agg(
+    sums = aging.groupBy(by).agg(
         F.count(F.lit(1)).alias("open_invoices"),
         F.sum("outstanding_usd").alias("open"),
         sum_where(past_due, "outstanding_usd").alias("past_due"))
     return sums.select(
-        "region_name", F.col("open_invoices").cast("bigint"),
+        by, F.col("open_invoices").cast("bigint"),
         money("open").alias("open_ar_usd"),
         money("past_due").alias("past_due_usd"),
         ratio("past_due", "open").alias("past_due_share"))
 
 
+def ar_exposure_by_region(aging: DataFrame) -> DataFrame:
+    """Open and past-due receivables per customer region."""
+    return ar_exposure(aging, "region_name")
+
+
+def payment_behavior(invoice: DataFrame, customer: DataFrame) -> DataFrame:
+    """How paid invoices were paid, per customer segment and invoice type.
+
+    Copies of an invoice (rows equal in invoice_id) count once. Over paid
+    invoices of known customers: the number paid, the average and longest
+    days to pay, and the share paid after the due date.
+    """
+    paid = (invoice.where(F.col("paid_date").isNotNull() & F.col("days_to_pay").isNotNull())
+            .dropDuplicates(["invoice_id"])
+            .join(customer.select("customer_id", "segment"), "customer_id"))
+    late = F.col("paid_date") > F.col("due_date")
+    sums = paid.groupBy("segment", "invoice_type").agg(
+        F.count(F.lit(1)).alias("paid_invoices"),
+        F.sum("days_to_pay").alias("days"),
+        F.max("days_to_pay").alias("longest"),
+        F.count_if(late).alias("late"))
+    return sums.select(
+        "segment", "invoice_type", F.col("paid_invoices").cast("bigint"),
+        F.round(F.col("days").cast("decimal(18,2)") / F.col("paid_invoices"), 2).cast("double")
+        .alias("avg_days_to_pay"),
+        F.col("longest").cast("int").alias("max_days_to_pay"),
+        F.round(F.col("late") / F.col("paid_invoices"), 4).alias("paid_late_share"))
+
+
 def past_due_customers(aging: DataFrame, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     """Customers with the largest past-due balances."""
     sums = (aging.where(F.col("aging_bucket") != "Current")

@@ -472,3 +472,15 @@ def late_posting_summary(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> Dat
 def customer_cohort_retention(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     """ARR and customers retained per start cohort and months since start."""
     return revenue.customer_cohort_retention(tables_at(spark, path)["fact_subscription_mrr"])
+
+
+def ar_exposure_by_risk_tier(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Open and past-due receivables by the customer's credit risk tier."""
+    aging = receivables.ar_aging(tables_at(spark, path), ("credit_risk_tier",))
+    return receivables.ar_exposure(aging, "credit_risk_tier")
+
+
+def payment_behavior(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Days to pay and late-payment share of paid invoices by segment and invoice type."""
+    t = tables_at(spark, path)
+    return receivables.payment_behavior(t["fact_invoice"], t["dim_customer"])
