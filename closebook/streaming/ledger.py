@@ -8,7 +8,9 @@ period and account that count each line once.
 Each micro-batch is handled in ``foreachBatch``:
 
 1. the batch's own copies are reduced to the earliest per ``gl_line_id``;
-2. ids already in the ledger table (from earlier batches) are dropped;
+2. ids already in the ledger table (from earlier batches) are dropped: the
+   stored id column is probed against the batch's ids, so only the ids
+   seen before meet the batch;
 3. the new lines are written to the table folder of that batch id, and the
    totals are rolled forward into a snapshot of that batch id.
 
@@ -64,8 +66,14 @@ class LedgerBatchWriter:
         spark = batch.sparkSession
         first_copies = ledger_lines(batch.select(LEDGER_COLUMNS))
         stored = _batches_before(spark, self.ledger_table, batch_id)
-        new_lines = (first_copies if stored is None
-                     else first_copies.join(stored.select("gl_line_id"), "gl_line_id", "left_anti"))
+        if stored is None:
+            new_lines = first_copies
+        else:
+            # Stored ids are probed against this batch's ids (the small side,
+            # which the optimizer broadcasts when it fits) rather than
+            # shuffled; only the ids seen before are anti-joined away.
+            seen = stored.select("gl_line_id").join(first_copies.select("gl_line_id"), "gl_line_id", "left_semi")
+            new_lines = first_copies.join(seen, "gl_line_id", "left_anti")
         _write_batch(new_lines.select(LEDGER_COLUMNS), self.ledger_table, batch_id)
         if self.totals_table:
             self._roll_totals(spark, batch_id)
