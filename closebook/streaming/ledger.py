@@ -64,17 +64,22 @@ class LedgerBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first_copies = ledger_lines(batch.select(LEDGER_COLUMNS))
-        stored = _batches_before(spark, self.ledger_table, batch_id)
-        if stored is None:
-            new_lines = first_copies
-        else:
-            # Stored ids are probed against this batch's ids (the small side,
-            # which the optimizer broadcasts when it fits) rather than
-            # shuffled; only the ids seen before are anti-joined away.
-            seen = stored.select("gl_line_id").join(first_copies.select("gl_line_id"), "gl_line_id", "left_semi")
-            new_lines = first_copies.join(seen, "gl_line_id", "left_anti")
-        _write_batch(new_lines.select(LEDGER_COLUMNS), self.ledger_table, batch_id)
+        # Used twice below; kept for this batch only (its size is the batch's).
+        first_copies = ledger_lines(batch.select(LEDGER_COLUMNS)).persist()
+        try:
+            stored = _batches_before(spark, self.ledger_table, batch_id)
+            if stored is None:
+                new_lines = first_copies
+            else:
+                # Stored ids are probed against this batch's ids (the small
+                # side, which the optimizer broadcasts when it fits) rather
+                # than shuffled; only the ids seen before are anti-joined away.
+                seen = (stored.select("gl_line_id")
+                        .join(first_copies.select("gl_line_id"), "gl_line_id", "left_semi"))
+                new_lines = first_copies.join(seen, "gl_line_id", "left_anti")
+            _write_batch(new_lines.select(LEDGER_COLUMNS), self.ledger_table, batch_id)
+        finally:
+            first_copies.unpersist()
         if self.totals_table:
             self._roll_totals(spark, batch_id)
 
