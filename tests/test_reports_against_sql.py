@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, duckdb_result
 
 ORDERED = {"pnl_scenario_comparison", "variance_ranking", "arr_trend", "customer_concentration",
            "project_margin_exceptions", "headcount_trend", "ar_aging_summary",
-           "past_due_customers", "table_row_counts", "close_controls", "source_audit_report"}
+           "past_due_customers", "table_row_counts", "close_controls", "source_audit_report", "load_finance_sources"}
 
 
 FOLDERS = os.environ.get("SQL_TEST_FOLDERS", "sf0.01,odd").split(",")
