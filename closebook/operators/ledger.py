@@ -58,15 +58,24 @@ def ledger_lines(gl: DataFrame) -> DataFrame:
             .drop("_copy"))
 
 
+# Most candidate ids a period report broadcasts to narrow the ledger; a
+# larger period is de-duplicated over the whole ledger instead.
+MAX_BROADCAST_IDS = 2_000_000
+
+
 def ledger_lines_in_months(gl: DataFrame, start, end) -> DataFrame:
     """Ledger lines (each once) whose counted copy falls in months ``start``..``end``.
 
-    Only ids with some copy in the window can qualify, so the copies are
-    first narrowed to those ids with a semi-join (the month filter reaches
-    the scan, and Spark can prune the other side with a runtime filter),
-    and only their copies are de-duplicated.
+    Only ids with some copy in the window can qualify. When those ids are
+    few enough to broadcast (counted first), the copies are narrowed to them
+    map-side and only their copies are de-duplicated; a line copied into a
+    large share of rows is still cut to one row per map task before the
+    exchange. Above the bound the whole ledger is de-duplicated and then
+    filtered, which needs no broadcast.
     """
     in_window = F.col("month_start").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     candidates = gl.where(in_window).select("gl_line_id").distinct()
-    copies = gl.join(candidates, "gl_line_id", "left_semi")
+    if candidates.count() > MAX_BROADCAST_IDS:
+        return ledger_lines(gl).where(in_window)
+    copies = gl.join(F.broadcast(candidates), "gl_line_id", "left_semi")
     return ledger_lines(copies).where(in_window)
