@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.money import date_lit
-from closebook.operators.ledger import ledger_lines
+from closebook.operators.ledger import ledger_lines_in_months
 from closebook.sources.contracts import FACT_GL_ACTUALS
 
 LEDGER_COLUMNS = FACT_GL_ACTUALS.column_names
@@ -23,13 +23,11 @@ LEDGER_COLUMNS = FACT_GL_ACTUALS.column_names
 def period_lines(gl: DataFrame, period: dt.date) -> DataFrame:
     """Lines whose counted copy (earliest ``loaded_at``) falls in ``period``.
 
-    Only ids with some copy in the period can qualify, so the ledger is first
-    narrowed to those ids (a semi-join on the id column) and only their
-    copies are de-duplicated, instead of shuffling the whole ledger.
+    Only ids with some copy in the period can qualify, so only their copies
+    are de-duplicated (see ``ledger_lines_in_months``), instead of the whole
+    ledger being shuffled.
     """
-    candidates = gl.where(F.col("month_start") == date_lit(period)).select("gl_line_id").distinct()
-    copies = gl.join(candidates, "gl_line_id", "left_semi")
-    return ledger_lines(copies).where(F.col("month_start") == date_lit(period)).select(LEDGER_COLUMNS)
+    return ledger_lines_in_months(gl, period, period).select(LEDGER_COLUMNS)
 
 
 def publish_period(spark: SparkSession, gl: DataFrame, actuals_table: str, period: dt.date) -> DataFrame:
