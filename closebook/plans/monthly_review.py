@@ -1,9 +1,12 @@
 """The monthly finance review as named reports over a folder of source tables.
 
 Each function takes a Spark session and the folder holding the twelve
-source tables, and returns the report as a lazy DataFrame. Nothing runs
-until the caller acts on it, and each report reads only the tables and
-columns it needs.
+source tables, and returns the report as a DataFrame that reads only the
+tables and columns it needs. The report itself runs when the caller acts
+on it; while it is built, only small jobs run (row-count checks before a
+broadcast, and the customer ranking's checkpoint). The publishing reports
+(extracts, controls, views, the ledger stream, the period publish) write
+their outputs before returning what they wrote.
 """
 
 from __future__ import annotations
