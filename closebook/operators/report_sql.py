@@ -19,7 +19,7 @@ def report_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
     first, _, rest = body.partition("\n")
     if not first.startswith("-- needs:"):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from closebook.operators.reference_sql import reference_sql, report_names
+from closebook.operators.report_sql import report_sql, report_names
 from closebook.plans import monthly_review
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -23,5 +23,5 @@ FOLDERS = os.environ.get("SQL_TEST_FOLDERS", "sf0.01,odd").split(",")
 def test_report_matches_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     df = getattr(monthly_review, name)(spark, path)
-    columns, rows = duckdb_result(path, reference_sql(name))
+    columns, rows = duckdb_result(path, report_sql(name))
     assert_same_rows(df, columns, rows, ordered=name in ORDERED)
