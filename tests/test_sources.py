@@ -65,3 +65,15 @@ def test_extract_refuses_to_replace_a_foreign_folder(spark, scratch_dir):
     with pytest.raises(FileExistsError):
         export_extract(dims(spark)["dim_region"], folder)
     assert os.path.exists(os.path.join(folder, "keep.txt"))
+
+
+def test_verified_folder_is_checked_again_after_its_files_change(spark, scratch_dir):
+    region = dims(spark)["dim_region"]
+    path = os.path.join(scratch_dir, "dim_region_folder")
+    region.repartition(2).write.parquet(path)
+    first = sorted(load_table(spark, path, DIM_REGION).collect())
+    second = sorted(load_table(spark, path, DIM_REGION).collect())
+    assert first == second == sorted(region.collect())
+    region.withColumnRenamed("region_name", "name").write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatchError, match="missing column region_name"):
+        load_table(spark, path, DIM_REGION)
