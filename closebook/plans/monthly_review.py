@@ -419,15 +419,16 @@ def register_reporting_views(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) ->
     return views.register_reporting_views(tables_at(spark, path), cfg)
 
 
-def _run_ledger_stream(spark, path, folder: str | None) -> str:
+def _run_ledger_stream(spark, path, folder: str | None, purpose: str) -> str:
     """Bring the ledger table and monthly totals up to date; their folder.
 
     Outputs go to ``folder`` (with the stream checkpoint inside it) or, by
     default, under the warehouse folder with the checkpoint under the
-    session's streaming checkpoint location when one is set.
+    session's streaming checkpoint location when one is set. Each report
+    has its own default folder, so the two never share a running stream.
     """
-    checkpoint = f"{folder}/_checkpoint" if folder else stream_checkpoint(spark, "ledger_stream", path)
-    folder = folder or work_folder(spark, "ledger_stream", path)
+    checkpoint = f"{folder}/_checkpoint" if folder else stream_checkpoint(spark, purpose, path)
+    folder = folder or work_folder(spark, purpose, path)
     ledger_stream.ingest_ledger(spark, table_path(path, "fact_gl_actuals"), f"{folder}/ledger",
                                 checkpoint, totals_table=f"{folder}/monthly_actuals")
     return folder
@@ -436,14 +437,14 @@ def _run_ledger_stream(spark, path, folder: str | None) -> str:
 def ledger_stream_ingest(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
                          folder: str | None = None) -> DataFrame:
     """Stream the ledger into a table holding each line once; the table afterwards."""
-    folder = _run_ledger_stream(spark, path, folder)
+    folder = _run_ledger_stream(spark, path, folder, "ledger_stream")
     return ledger_stream.read_ledger_table(spark, f"{folder}/ledger")
 
 
 def streaming_monthly_actuals(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
                               folder: str | None = None) -> DataFrame:
     """Actual totals per period and account kept by the ledger stream."""
-    folder = _run_ledger_stream(spark, path, folder)
+    folder = _run_ledger_stream(spark, path, folder, "monthly_actuals_stream")
     return ledger_stream.read_monthly_actuals(spark, f"{folder}/monthly_actuals")
 
 
