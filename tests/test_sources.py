@@ -77,3 +77,13 @@ def test_verified_folder_is_checked_again_after_its_files_change(spark, scratch_
     region.withColumnRenamed("region_name", "name").write.mode("overwrite").parquet(path)
     with pytest.raises(SchemaMismatchError, match="missing column region_name"):
         load_table(spark, path, DIM_REGION)
+
+
+def test_extra_and_reordered_columns_are_reported(spark):
+    from closebook.sources.loader import schema_differences
+    region = dims(spark)["dim_region"]
+    extra = region.withColumn("note", F.lit("made-up column for the test")).schema
+    assert schema_differences(extra, DIM_REGION) == ["undeclared columns note"]
+    reordered = region.select(*reversed(region.columns)).schema
+    assert schema_differences(reordered, DIM_REGION) == ["columns out of declared order"]
+    assert schema_differences(region.schema, DIM_REGION) == []
