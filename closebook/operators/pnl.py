@@ -430,3 +430,37 @@ def margin_driver_trend(pnl: DataFrame, detail: DataFrame, utilization: DataFram
         ratio("hosting", sub).alias("hosting_cost_share"),
         ratio("billable", "available").alias("services_utilization_pct"),
     )
+
+
+def opex_run_rate(detail: DataFrame, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Operating-expense run rate against the budget's rate, per department and P&L line.
+
+    The actual run rate is the monthly average of the last ``dso_months``
+    closed months; the budget rates are the monthly averages of the closed
+    and of the remaining plan-year months. A positive gap (rest-of-year
+    budget rate above the actual run rate) means spending must rise to meet
+    the budget, so savings so far are timing rather than structural.
+    ``detail`` holds the plan year's Actual and Budget rows.
+    """
+    month, scenario = F.col("month_start"), F.col("scenario")
+    recent_start, recent_end = cfg.dso_window
+    closed_months = cfg.closing_month.month if cfg.closing_month.year == cfg.plan_year else 12
+    open_months = 12 - closed_months
+    recent = (scenario == cfg.actual_label) & month.between(date_lit(recent_start), date_lit(recent_end))
+    budget_closed = (scenario == cfg.budget_label) & (month <= date_lit(cfg.closing_month))
+    budget_open = (scenario == cfg.budget_label) & (month > date_lit(cfg.closing_month))
+    sums = (detail.where((F.col("statement_section") == OPERATING_EXPENSE)
+                         & (F.year(month) == cfg.plan_year))
+            .groupBy("department_name", "pnl_line")
+            .agg(sum_where(recent, "amount_usd").alias("recent"),
+                 sum_where(budget_closed, "amount_usd").alias("budget_closed"),
+                 sum_where(budget_open, "amount_usd").alias("budget_open")))
+    actual_rate = F.col("recent") / F.lit(cfg.dso_months)
+    open_rate = F.col("budget_open") / F.lit(open_months) if open_months else F.lit(None)
+    return sums.select(
+        "department_name", "pnl_line",
+        money("recent").alias("actual_recent_usd"),
+        money(actual_rate).alias("actual_run_rate_usd"),
+        money(F.col("budget_closed") / F.lit(closed_months)).alias("budget_closed_run_rate_usd"),
+        money(open_rate).alias("budget_open_run_rate_usd"),
+        money(open_rate - actual_rate).alias("run_rate_gap_usd"))

@@ -488,3 +488,11 @@ def payment_behavior(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFra
     """Days to pay and late-payment share of paid invoices by segment and invoice type."""
     t = tables_at(spark, path)
     return receivables.payment_behavior(t["fact_invoice"], t["dim_customer"])
+
+
+def opex_run_rate(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Operating-expense run rate against the budget's closed and rest-of-year rates."""
+    plan_year = (cfg.plan_year_start, cfg.plan_year_end)
+    detail = pnl.scenario_pnl_detail(tables_at(spark, path), cfg, (cfg.actual_label, cfg.budget_label),
+                                     plan_year)
+    return pnl.opex_run_rate(detail, cfg)
