@@ -4,7 +4,8 @@ A 64-bit code is cut into segments, each indexed by its value. If two codes
 differ in fewer than ``segments x (r + 1)`` bits, some segment differs in at
 most r. So queries look up all segment values at distance 0, then 1, and so
 on; after radius r every code closer than that bound has been seen, and a
-query is finished once its k-th neighbour is.
+query is finished once its k-th neighbour is. Until then, only codes at least
+as close as its k-th so far are of interest to it.
 
 Equal codes are one entry with the k smallest ids, so copies, however many,
 neither fill a bucket nor lose a neighbour. Candidates keep only the k best
@@ -41,8 +42,8 @@ def sign_code(vector: Column) -> Column:
 
 
 def segment_count(codes: int) -> int:
-    """Segments of about log2(codes) bits, so that a bucket holds about one code."""
-    return min(8, max(2, round(BITS / math.log2(max(codes, 4)))))
+    """Segments of log2(codes) bits at most, so that most lookups find a code."""
+    return min(8, max(2, math.ceil(BITS / math.log2(max(codes, 4)))))
 
 
 def _segments(code: Column, count: int) -> list[tuple[int, Column]]:
@@ -76,9 +77,12 @@ def _best(found: DataFrame, k: int) -> DataFrame:
             .where(F.col("rank") <= k))
 
 
+def _distance() -> Column:
+    return F.bit_count(F.col("asked").bitwiseXOR(F.col("code")))
+
+
 def _with_ids(pairs: DataFrame) -> DataFrame:
-    distance = F.bit_count(F.col("asked").bitwiseXOR(F.col("code"))).alias("distance")
-    return pairs.select("query", "asked", distance, F.explode("ids").alias("id"))
+    return pairs.select("query", "asked", _distance().alias("distance"), F.explode("ids").alias("id"))
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -94,19 +98,23 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     size = entries.count()
     count = segment_count(size)
     index = entries.select("code", "ids", F.explode(_entries(F.col("code"), count, 0)).alias("entry"))
-    asked = queries.where("id is not null and code is not null").select(F.col("id").alias("query"), F.col("code").alias("asked")).distinct()
+    asked = queries.where("id is not null and code is not null").select(
+        F.col("id").alias("query"), F.col("code").alias("asked"), F.lit(BITS).alias("limit")).distinct()
     waiting, best, results, radius = reliable_checkpoint(asked), None, [], 0
     while True:
         lookups = sum(math.comb(width, radius) for width, _ in _segments(F.lit(0), count))
         if lookups > size:
             return reduce(DataFrame.union, results, _best(_with_ids(waiting.crossJoin(entries)), k)).drop("asked")
-        probes = waiting.select("query", "asked", F.explode(_entries(F.col("asked"), count, radius)).alias("entry"))
-        found = _with_ids(probes.join(index, "entry").where(_first_meeting(count, radius)))
+        probes = waiting.select("query", "asked", "limit", F.explode(_entries(F.col("asked"), count, radius)).alias("entry"))
+        found = _with_ids(probes.join(index, "entry").where((_distance() <= F.col("limit")) & _first_meeting(count, radius)))
         ranked = reliable_checkpoint(_best(found if best is None else found.union(best), k))
         # Codes not met so far differ in more than ``radius`` bits in every segment.
-        complete = ranked.where((F.col("rank") == k) & (F.col("distance") < count * (radius + 1))).select("query", "asked")
+        last = ranked.where(F.col("rank") == k).select("query", "asked", F.col("distance").alias("limit"))
+        complete = last.where(F.col("limit") < count * (radius + 1))
         results.append(ranked.join(complete, ["query", "asked"], "left_semi"))
-        waiting = reliable_checkpoint(waiting.join(complete, ["query", "asked"], "left_anti"))
+        waiting = reliable_checkpoint(
+            waiting.drop("limit").join(last, ["query", "asked"], "left").where(
+                F.col("limit").isNull() | (F.col("limit") >= count * (radius + 1))).fillna(BITS, ["limit"]))
         if waiting.isEmpty():
             return reduce(DataFrame.union, results).drop("asked")
         best = ranked.join(complete, ["query", "asked"], "left_anti").drop("rank")
