@@ -112,14 +112,20 @@ def without_leaks(text: bytes, automaton: WindowAutomaton, most_share: float) ->
 
 
 def _cleaned(text: Column, automaton: WindowAutomaton, most_share: float) -> Column:
-    @F.arrow_udf("struct<kept:boolean,text:string>")
+    """``struct<dropped, text>``; ``text`` is null unless something was cut out of it."""
+    @F.arrow_udf("struct<dropped:boolean,text:string>")
     def clean(texts: pa.Array) -> pa.Array:
-        cleaned = [None if t is None else without_leaks(t, automaton, most_share) for t in texts.to_pylist()]
-        kept = [after is not None or not before.is_valid for before, after in zip(texts, cleaned)]
-        return pa.StructArray.from_arrays([pa.array(kept, pa.bool_()), pa.array(
-            [None if t is None else t.decode() for t in cleaned], pa.string())], ["kept", "text"])
+        dropped, changed = [], []
+        for value in texts:
+            before = value.as_py() or b""
+            after = without_leaks(before, automaton, most_share)
+            dropped.append(after is None)
+            changed.append(None if after is None or after == before else after)
+        return pa.StructArray.from_arrays(
+            [pa.array(dropped, pa.bool_()), pa.array(changed, pa.binary()).cast(pa.string())], ["dropped", "text"])
 
-    return clean(text.cast("binary"))
+    # Otherwise the filter on ``dropped`` would be moved below and read every text a second time.
+    return clean.asNondeterministic()(text.cast("binary"))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", length: str = "n_chars",
@@ -132,11 +138,11 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", leng
     """
     def column(name: str) -> Column:
         before, after = F.col(f"row.{name}"), F.col("clean.text")
-        if name == length:
-            return F.when(after != F.col(f"row.{text}"), F.length(after)).otherwise(before).cast(docs.schema[name].dataType)
-        return after if name == text else before
+        if name not in (text, length):
+            return before
+        return F.coalesce(after if name == text else F.length(after).cast(docs.schema[name].dataType), before)
 
     for automaton in automata(benchmark, item, text, window):
         docs = (docs.select(F.struct("*").alias("row"), _cleaned(F.col(text), automaton, most_share).alias("clean"))
-                .where("clean.kept").select(*[column(c).alias(c) for c in docs.columns]))
+                .where("not clean.dropped").select(*[column(c).alias(c) for c in docs.columns]))
     return docs
