@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.sources.contracts import CONTRACTS
-
 # Which copy of a ledger line counts: the earliest load. Copies loaded at the
 # same instant are ordered by their other values, in this order with NULL
 # last, so the choice never depends on how the rows were partitioned.
@@ -20,26 +18,6 @@ COPY_ORDER = ["loaded_at", "journal_id", "month_start", "account_id", "amount_us
               "vendor_id", "posting_date", "source_system", "line_description"]
 
 
-# Most rows a dimension may have to be broadcast by name.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def dimension(tables, name: str) -> DataFrame:
-    """A dimension table, broadcast when it is both declared and found small.
-
-    Regions, departments and accounts are fixed-size by contract; they are
-    broadcast after their row count (counted once) is confirmed under
-    ``MAX_BROADCAST_ROWS``. Other dimensions, and any that turn out larger,
-    are left to the optimizer, which broadcasts a side only while its
-    measured size stays under ``spark.sql.autoBroadcastJoinThreshold`` and
-    otherwise shuffles both sides.
-    """
-    df = tables[name]
-    if CONTRACTS[name].fixed_size and tables.row_count(name) <= MAX_BROADCAST_ROWS:
-        return F.broadcast(df)
-    return df
-
-
 def ledger_lines(gl: DataFrame) -> DataFrame:
     """One row per ``gl_line_id``: the copy with the earliest ``loaded_at``.
 
@@ -58,24 +36,17 @@ def ledger_lines(gl: DataFrame) -> DataFrame:
             .drop("_copy"))
 
 
-# Most candidate ids a period report broadcasts to narrow the ledger; a
-# larger period is de-duplicated over the whole ledger instead.
-MAX_BROADCAST_IDS = 2_000_000
-
-
 def ledger_lines_in_months(gl: DataFrame, start, end) -> DataFrame:
     """Ledger lines (each once) whose counted copy falls in months ``start``..``end``.
 
-    Only ids with some copy in the window can qualify. When those ids are
-    few enough to broadcast (counted first), the copies are narrowed to them
-    map-side and only their copies are de-duplicated; a line copied into a
-    large share of rows is still cut to one row per map task before the
-    exchange. Above the bound the whole ledger is de-duplicated and then
-    filtered, which needs no broadcast.
+    Only rows of the window are de-duplicated with all their columns. Rows
+    outside it can only take a line away, by holding an earlier copy; for
+    that their first few order columns suffice, reduced to one value per id
+    on each map task. Copies on either side of the window differ in their
+    month, so those columns always decide.
     """
     in_window = F.col("month_start").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    candidates = gl.where(in_window).select("gl_line_id").distinct()
-    if candidates.count() > MAX_BROADCAST_IDS:
-        return ledger_lines(gl).where(in_window)
-    copies = gl.join(F.broadcast(candidates), "gl_line_id", "left_semi")
-    return ledger_lines(copies).where(in_window)
+    copy = F.struct(*[c for c in COPY_ORDER[:COPY_ORDER.index("month_start") + 1] if c in gl.columns])
+    elsewhere = (gl.where(~in_window).groupBy(F.col("gl_line_id").alias("_id")).agg(F.min(copy).alias("_first")))
+    lines = ledger_lines(gl.where(in_window))
+    return lines.join(elsewhere, (F.col("gl_line_id") == F.col("_id")) & (F.col("_first") < copy), "left_anti")

@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.money import money, ratio, sum_where
-from closebook.operators.ledger import ledger_lines
+from closebook.operators.ledger import COPY_ORDER, ledger_lines
+
+
+def _lines_with(gl: DataFrame, last: str) -> DataFrame:
+    """Ledger lines with every column that decides between copies up to ``last``.
+
+    Copies loaded at the same instant are told apart by these columns in
+    order, so a report that skipped one could count another copy than the ledger.
+    """
+    return ledger_lines(gl.select("gl_line_id", *COPY_ORDER[:COPY_ORDER.index(last) + 1]))
 
 
 def vendor_spend_monthly(gl: DataFrame) -> DataFrame:
@@ -20,8 +29,7 @@ def vendor_spend_monthly(gl: DataFrame) -> DataFrame:
     combine on the map side, so that vendor reaches the reducer as one
     partial sum per task.
     """
-    lines = ledger_lines(gl.select("gl_line_id", "loaded_at", "journal_id", "month_start",
-                                   "account_id", "amount_usd", "vendor_id"))
+    lines = _lines_with(gl, "vendor_id")
     spend = (lines.where(F.col("vendor_id").isNotNull())
              .groupBy("month_start", "vendor_id")
              .agg(F.sum("amount_usd").alias("spend"), F.count(F.lit(1)).alias("line_count")))
@@ -34,8 +42,7 @@ def vendor_spend_monthly(gl: DataFrame) -> DataFrame:
 
 def late_posting_summary(gl: DataFrame) -> DataFrame:
     """Per period: lines and amounts posted after the period's last day, and how late."""
-    lines = ledger_lines(gl.select("gl_line_id", "loaded_at", "journal_id", "month_start",
-                                   "account_id", "amount_usd", "posting_date"))
+    lines = _lines_with(gl, "posting_date")
     days_late = F.datediff("posting_date", F.last_day("month_start"))
     late = days_late > 0
     sums = lines.groupBy("month_start").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
 from closebook.functions.money import date_lit, money, ratio, sum_where
-from closebook.operators.ledger import dimension, ledger_lines, ledger_lines_in_months
+from closebook.operators.ledger import ledger_lines, ledger_lines_in_months
 
 # Statement sections and P&L lines of the chart of accounts.
 REVENUE = "Revenue"
@@ -94,11 +94,11 @@ def scenario_pnl_detail(tables, cfg: ReviewConfig = DEFAULT_CONFIG,
     facts = parts[0]
     for part in parts[1:]:
         facts = facts.unionByName(part)
-    account = dimension(tables, "dim_account").select(
+    account = tables["dim_account"].select(
         "account_id", "account_code", "account_name", "statement_section", "pnl_line", "sort_order")
-    department = dimension(tables, "dim_department").select(
+    department = tables["dim_department"].select(
         "department_id", "department_name", "function_group")
-    region = dimension(tables, "dim_region").select("region_id", "region_name")
+    region = tables["dim_region"].select("region_id", "region_name")
     return (facts.join(account, "account_id")
             .join(department, "department_id")
             .join(region, "region_id")
@@ -205,7 +205,7 @@ def variance_ytd_from_detail(detail: DataFrame, account: DataFrame,
 def variance_ytd(tables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     """Year-to-date actual against budget per P&L line, positive when favorable."""
     detail = scenario_pnl_detail(tables, cfg, (cfg.actual_label, cfg.budget_label), cfg.ytd_window)
-    return variance_ytd_from_detail(detail, dimension(tables, "dim_account"), cfg)
+    return variance_ytd_from_detail(detail, tables["dim_account"], cfg)
 
 
 def variance_ranking(variance: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from closebook.config import DEFAULT_CONFIG, ReviewConfig, add_months
 from closebook.functions.money import date_lit, money, ratio, sum_where
 from closebook.functions.ranking import top_k
-from closebook.operators.ledger import dimension
 
 # Aging buckets in age order, with the largest days past due each one holds.
 AGING_BUCKETS = [("Current", 0), ("1-30 days", 30), ("31-60 days", 60), ("61-90 days", 90)]
@@ -49,7 +48,7 @@ def ar_aging(tables, customer_columns: tuple[str, ...] = ()) -> DataFrame:
     invoices = tables["fact_invoice"].where(F.col("outstanding_usd") > 0)
     customer = tables["dim_customer"].select(
         "customer_id", "customer_name", "segment", "region_id", *customer_columns)
-    region = dimension(tables, "dim_region").select("region_id", "region_name")
+    region = tables["dim_region"].select("region_id", "region_name")
     joined = invoices.join(customer, "customer_id").join(region, "region_id")
     aged = (joined.withColumn("days_past_due", F.datediff("as_of_date", "due_date").cast("bigint"))
             .withColumn("aging_bucket", aging_bucket()))

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-PRELUDE_NAMES = {"detail": "_detail", "customer_revenue": "_customer_revenue",
-                 "aging": "_aging", "bridge": "_bridge", "headcount": "_headcount"}
+PRELUDE_NAMES = {"detail": "_detail", "customer_revenue": "_customer_revenue", "bridge": "_bridge"}
 
 
 def report_names() -> list[str]:

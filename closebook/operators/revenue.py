@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
 from closebook.functions.money import MONEY, date_lit, money, ratio, sum_where, zero_money
 from closebook.functions.ranking import global_row_number, top_k
-from closebook.operators.ledger import dimension
 
 MOVEMENTS = ["opening", "new", "expansion", "contraction", "churn", "ending"]
 BRIDGE_COLUMNS = ["month_start"] + [f"{m}_arr_usd" for m in MOVEMENTS] + ["active_customers"]
@@ -153,7 +152,7 @@ def customer_revenue_monthly(tables) -> DataFrame:
             .groupBy(*keys)
             .agg(F.sum("sub").alias("sub"), F.sum("svc").alias("svc"), F.sum("ending").alias("ending")))
     customer = tables["dim_customer"].select("customer_id", "customer_name", "segment", "industry")
-    region = dimension(tables, "dim_region").select("region_id", "region_name")
+    region = tables["dim_region"].select("region_id", "region_name")
     return (sums.join(customer, "customer_id").join(region, "region_id").select(
         "month_start", "customer_id", "customer_name", "segment", "industry", "region_name",
         money("sub").alias("subscription_revenue_usd"),
@@ -177,7 +176,7 @@ def customer_ttm(customer_revenue: DataFrame, tables,
                  F.sum("total_revenue_usd").alias("rev")))
     total = sums.agg(F.sum("rev").alias("company"))
     customer = tables["dim_customer"].select("customer_id", "customer_name", "segment", "industry", "region_id")
-    region = dimension(tables, "dim_region").select("region_id", "region_name")
+    region = tables["dim_region"].select("region_id", "region_name")
     described = (sums.join(customer, "customer_id")
                  .join(region, "region_id", "left")
                  .crossJoin(total))
@@ -332,3 +331,22 @@ def customer_cohort_retention(mrr: DataFrame) -> DataFrame:
         active.cast("bigint").alias("active_customers"),
         ratio(kept, "start").alias("arr_retention"),
         F.round(active / F.col("cohort_customers"), 4).alias("logo_retention"))
+
+
+def renewals_due(tables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Closing ARR that comes up for renewal in the next twelve months, by month, segment and risk tier.
+
+    A renewal month outside 1 to 12 gives no due month. The company total is
+    taken over the grouped rows, a few per month.
+    """
+    closing = (tables["fact_subscription_mrr"].where(F.col("month_start") == date_lit(cfg.closing_month))
+               .groupBy("customer_id").agg((F.sum("ending_mrr_usd") * 12).alias("arr")).where("arr > 0"))
+    customer = tables["dim_customer"].select("customer_id", "segment", "credit_risk_tier", "renewal_month")
+    months_ahead = F.pmod(F.col("renewal_month") - cfg.closing_month.month - 1, F.lit(12)) + 1
+    due = F.when(F.col("renewal_month").between(1, 12), F.add_months(date_lit(cfg.closing_month), months_ahead))
+    sums = (closing.join(customer, "customer_id").withColumn("due_month", due)
+            .groupBy("due_month", "segment", "credit_risk_tier")
+            .agg(F.count(F.lit(1)).alias("customer_count"), F.sum("arr").alias("arr")))
+    return sums.crossJoin(sums.agg(F.sum("arr").alias("company"))).select(
+        "due_month", "segment", "credit_risk_tier", "customer_count",
+        money("arr").alias("closing_arr_usd"), ratio("arr", "company").alias("arr_share"))

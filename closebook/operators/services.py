@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
-from closebook.functions.money import MONEY, date_lit, fte, money, ratio, sum_where
+from closebook.functions.money import MONEY, date_lit, fte, money, ratio, sum_where, zero_if_null
 from closebook.functions.ranking import top_k
-from closebook.operators.ledger import dimension
 
 
 def project_margin(tables) -> DataFrame:
@@ -32,7 +31,7 @@ def project_margin(tables) -> DataFrame:
         "project_id", "customer_id", "region_id", "project_type", "contract_type",
         "start_month", "planned_end_month", "status")
     customer = tables["dim_customer"].select("customer_id", "customer_name", "segment")
-    region = dimension(tables, "dim_region").select("region_id", "region_name")
+    region = tables["dim_region"].select("region_id", "region_name")
     joined = (project.join(sums, "project_id")
               .join(customer, "customer_id")
               .join(region, "region_id"))
@@ -72,8 +71,8 @@ def headcount_utilization(tables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFra
     """
     groups = tables["fact_headcount_monthly"].groupBy("month_start", "department_id", "region_id").agg(
         F.sum("fte").alias("fte"), F.sum("total_personnel_cost_usd").alias("cost"))
-    department = dimension(tables, "dim_department").select("department_id", "department_name", "function_group")
-    region = dimension(tables, "dim_region").select("region_id", "region_name")
+    department = tables["dim_department"].select("department_id", "department_name", "function_group")
+    region = tables["dim_region"].select("region_id", "region_name")
     util = _utilization_by_region(tables["fact_utilization_monthly"])
     joined = (groups.join(department, "department_id")
               .join(region, "region_id")
@@ -151,3 +150,50 @@ def allocate_project_labor(tables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFr
         ratio("cost", "available").alias("cost_per_available_hour"),
         money(allocated).alias("allocated_labor_usd"),
         money("stored").alias("stored_labor_usd"))
+
+
+def project_revenue_vs_prior_year(tables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """First-half revenue of every project against the prior year's first half.
+
+    Projects keep their row when they, their customer or their region are
+    unknown, so the changes add up to the change in all project revenue.
+    """
+    month = F.col("month_start")
+    (start, end), (prior_start, prior_end) = cfg.ytd_window, cfg.prior_ytd_window
+    current = month.between(date_lit(start), date_lit(end))
+    prior = month.between(date_lit(prior_start), date_lit(prior_end))
+    sums = tables["fact_project_financials"].where(current | prior).groupBy("project_id").agg(
+        sum_where(prior, "revenue_usd").alias("prior"), sum_where(current, "revenue_usd").alias("current"))
+    project = tables["dim_project"].select(
+        "project_id", "customer_id", "region_id", "project_type", "status", "start_month")
+    customer = tables["dim_customer"].select("customer_id", "customer_name")
+    region = tables["dim_region"].select("region_id", "region_name")
+    change = F.col("current") - F.col("prior")
+    return (sums.join(project, "project_id", "left").join(customer, "customer_id", "left")
+            .join(region, "region_id", "left").select(
+                "project_id", "customer_name", "region_name", "project_type", "status", "start_month",
+                money("prior").alias(f"h1_{cfg.prior_year}_revenue_usd"),
+                money("current").alias(f"h1_{cfg.plan_year}_revenue_usd"),
+                money(change).alias("change_usd"), ratio(change, "prior").alias("change_pct")))
+
+
+def services_backlog(tables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Contract value of open projects not yet earned, by region and project type.
+
+    A project that has earned more than its contract counts as overrun and
+    does not reduce the backlog of others.
+    """
+    earned = tables["fact_project_financials"].groupBy("project_id").agg(F.sum("revenue_usd").alias("earned"))
+    region = tables["dim_region"].select("region_id", "region_name")
+    opened = (tables["dim_project"].where(F.col("status") == "In Progress")
+              .join(earned, "project_id", "left").join(region, "region_id", "left")
+              .withColumn("earned", zero_if_null("earned"))
+              .withColumn("left", F.col("contract_value_usd") - F.col("earned")))
+    late = F.col("planned_end_month") <= date_lit(cfg.closing_month)
+    return opened.groupBy("region_name", "project_type").agg(
+        F.count(F.lit(1)).alias("project_count"),
+        money(F.sum("contract_value_usd")).alias("contract_value_usd"),
+        money(F.sum("earned")).alias("revenue_to_date_usd"),
+        money(sum_where(F.col("left") > 0, "left")).alias("backlog_usd"),
+        money(sum_where(F.col("left") < 0, -F.col("left"))).alias("overrun_usd"),
+        money(sum_where((F.col("left") > 0) & late, "left")).alias("late_backlog_usd"))

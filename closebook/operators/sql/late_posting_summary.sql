@@ -1,6 +1,6 @@
 WITH ledger AS (
   SELECT * FROM fact_gl_actuals
-  QUALIFY row_number() OVER (PARTITION BY gl_line_id ORDER BY loaded_at, journal_id, month_start, account_id, amount_usd, posting_date) = 1
+  QUALIFY row_number() OVER (PARTITION BY gl_line_id ORDER BY loaded_at, journal_id, month_start, account_id, amount_usd, department_id, region_id, business_line, customer_id, project_id, vendor_id, posting_date) = 1
 ), l AS (SELECT *, (posting_date - last_day(month_start))::BIGINT AS days_late FROM ledger)
 SELECT month_start, count(*)::BIGINT AS line_count,
   count(*) FILTER (WHERE days_late > 0)::BIGINT AS late_line_count,

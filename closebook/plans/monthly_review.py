@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
 from closebook.operators import (audit, controls, ledger_reports, planning, pnl, receivables,
                                  revenue, services, validation)
-from closebook.operators.ledger import dimension
 from closebook.sources import extracts, views
 from closebook.sources.loader import FinanceTables, table_path
 from closebook.sources.workspace import stream_checkpoint, work_folder
@@ -405,7 +404,7 @@ def publish_bi_extracts(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
             "monthly_kpi": pnl.monthly_kpi(statement, bridge, t["fact_headcount_monthly"],
                                            t["fact_utilization_monthly"], cfg),
             "ar_aging": receivables.ar_aging(t),
-            "variance_ytd": pnl.variance_ytd_from_detail(cube, dimension(t, "dim_account"), cfg),
+            "variance_ytd": pnl.variance_ytd_from_detail(cube, t["dim_account"], cfg),
             "close_controls": controls.close_controls(t, cfg),
             "customer_ttm": revenue.customer_ttm(revenue.customer_revenue_monthly(t), t, cfg),
         }
@@ -496,3 +495,18 @@ def opex_run_rate(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     detail = pnl.scenario_pnl_detail(tables_at(spark, path), cfg, (cfg.actual_label, cfg.budget_label),
                                      plan_year)
     return pnl.opex_run_rate(detail, cfg)
+
+
+def project_revenue_vs_prior_year(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """First-half revenue of every services project against the prior year's first half."""
+    return services.project_revenue_vs_prior_year(tables_at(spark, path), cfg)
+
+
+def services_backlog(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Unearned contract value of open services projects by region and project type."""
+    return services.services_backlog(tables_at(spark, path), cfg)
+
+
+def renewals_due(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Recurring revenue up for renewal in the next twelve months."""
+    return revenue.renewals_due(tables_at(spark, path), cfg)

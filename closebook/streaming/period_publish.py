@@ -1,9 +1,9 @@
 """Publishing a closed period's ledger lines into the actuals table.
 
 The actuals table is partitioned by ``month_start``. Publishing a period
-overwrites only that period's partition (dynamic partition overwrite), so a
-rerun, or a rerun after a stop midway, leaves exactly the same rows, and
-other periods are never touched.
+overwrites the folder of that period alone, so a rerun, or a rerun after a
+stop midway, leaves exactly the same rows, a period that has lost its lines
+becomes empty, and other periods are never touched.
 """
 
 from __future__ import annotations
@@ -21,22 +21,14 @@ LEDGER_COLUMNS = FACT_GL_ACTUALS.column_names
 
 
 def period_lines(gl: DataFrame, period: dt.date) -> DataFrame:
-    """Lines whose counted copy (earliest ``loaded_at``) falls in ``period``.
-
-    Only ids with some copy in the period can qualify, so only their copies
-    are de-duplicated (see ``ledger_lines_in_months``), instead of the whole
-    ledger being shuffled.
-    """
+    """Lines whose counted copy (earliest ``loaded_at``) falls in ``period``."""
     return ledger_lines_in_months(gl, period, period).select(LEDGER_COLUMNS)
 
 
 def publish_period(spark: SparkSession, gl: DataFrame, actuals_table: str, period: dt.date) -> DataFrame:
     """Replace ``period`` in the actuals table with its de-duplicated lines; return them."""
-    (period_lines(gl, period).write
-     .mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month_start")
-     .parquet(actuals_table))
+    lines = period_lines(gl, period).drop("month_start")
+    lines.write.mode("overwrite").parquet(f"{actuals_table.rstrip('/')}/month_start={period.isoformat()}")
     return read_period(spark, actuals_table, period)
 
 
