@@ -9,15 +9,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The folder must be on storage every executor reaches; it is taken from
-    the session and set on the context when the context has none yet. A
-    session that names none checkpoints under its warehouse folder
-    (``spark.sql.warehouse.dir``), the cluster's shared table storage.
+    the session and set on the context when the context has none yet. Only a
+    local session may name none; it checkpoints under its warehouse folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

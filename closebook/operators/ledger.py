@@ -29,7 +29,12 @@ def ledger_lines(gl: DataFrame) -> DataFrame:
     Ties are broken on the columns ``gl`` carries (a caller selects only
     what it reports, so wide memo columns are never shuffled for it).
     """
-    order = [F.col(c).asc_nulls_last() for c in COPY_ORDER if c in gl.columns]
+    return first_copies(gl)
+
+
+def first_copies(gl: DataFrame, *then: str) -> DataFrame:
+    """The first copy per ``gl_line_id``; copies equal in every order column are ordered by ``then``."""
+    order = [F.col(c).asc_nulls_last() for c in COPY_ORDER if c in gl.columns] + [F.col(c) for c in then]
     first_copy = Window.partitionBy("gl_line_id").orderBy(*order)
     return (gl.withColumn("_copy", F.row_number().over(first_copy))
             .where(F.col("_copy") == 1)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 # Settings the reports rely on: exact ANSI arithmetic, UTC dates, and
 # adaptive execution so shuffles are re-planned from measured sizes
 # (partition coalescing, broadcast of small join sides, skewed-partition splits).
+# Checkpoints are removed once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -48,23 +48,18 @@ def check_schema(df: DataFrame, contract: TableContract) -> DataFrame:
 # Local Parquet sources whose footer schema already matched their contract,
 # with the size and modification time of their files when it was checked.
 _VERIFIED: dict[tuple[str, str], tuple] = {}
-# Row counts of local sources, with the file signature they were counted at.
-_COUNTS: dict[tuple[str, str], tuple] = {}
 
 
 def _file_signature(path: str):
-    """Sizes and modification times of a local file or folder; None if not local."""
+    """Size and modification time of a local file or folder; None if not local.
+
+    A folder's own time changes whenever a file is added to it or removed,
+    so its files need not be listed.
+    """
     if not os.path.exists(path):
         return None
-    if os.path.isfile(path):
-        st = os.stat(path)
-        return ((path, st.st_size, st.st_mtime_ns),)
-    found = []
-    for root, _, files in os.walk(path):
-        for name in files:
-            st = os.stat(os.path.join(root, name))
-            found.append((os.path.join(root, name), st.st_size, st.st_mtime_ns))
-    return tuple(sorted(found))
+    stat = os.stat(path)
+    return stat.st_size, stat.st_mtime_ns
 
 
 def load_table(spark: SparkSession, path: str, contract: TableContract,
@@ -112,21 +107,16 @@ class FinanceTables(Mapping):
     operator reads its inputs from here by table name.
     """
 
-    def __init__(self, spark: SparkSession, loader, path_of=None):
+    def __init__(self, spark: SparkSession, loader):
         self.spark = spark
         self._loader = loader
-        self._path_of = path_of
         self._frames: dict[str, DataFrame] = {}
-        self._counts: dict[str, int] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> FinanceTables:
-        def path_of(name):
-            return table_path(folder, name, fmt)
-
         def load(name):
-            return load_table(spark, path_of(name), CONTRACTS[name], fmt)
-        tables = cls(spark, load, path_of)
+            return load_table(spark, table_path(folder, name, fmt), CONTRACTS[name], fmt)
+        tables = cls(spark, load)
         tables.folder = folder
         return tables
 
@@ -146,20 +136,6 @@ class FinanceTables(Mapping):
             self._frames[name] = self._loader(name)
         return self._frames[name]
 
-    def row_count(self, name: str) -> int:
-        """Rows of a table, counted once (and once per file version for local files)."""
-        if name not in self._counts:
-            path = self._path_of(name) if self._path_of else None
-            signature = _file_signature(path) if path else None
-            key = ("rows", path or name)
-            if signature is not None and _COUNTS.get(key, (None,))[0] == signature:
-                self._counts[name] = _COUNTS[key][1]
-            else:
-                self._counts[name] = self[name].count()
-                if signature is not None:
-                    _COUNTS[key] = (signature, self._counts[name])
-        return self._counts[name]
-
     def __iter__(self):
         return iter(c.name for c in FINANCE_TABLES)
 

@@ -8,11 +8,15 @@ period and account that count each line once.
 Each micro-batch is handled in ``foreachBatch``:
 
 1. the batch's own copies are reduced to the earliest per ``gl_line_id``;
-2. ids already in the ledger table (from earlier batches) are dropped: the
-   stored id column is probed against the batch's ids, so only the ids
-   seen before meet the batch;
-3. the new lines are written to the table folder of that batch id, and the
-   totals are rolled forward into a snapshot of that batch id.
+2. stored copies of the same ids are looked up: the stored table is probed
+   against the batch's ids, and only what matches meets the batch. A copy is
+   written when its id is new or when it is earlier than the stored one, so
+   the order in which files arrive makes no difference;
+3. these lines are written to the table folder of that batch id, and the
+   totals are rolled forward into a snapshot of that batch id. Periods and
+   accounts that lost a line to an earlier copy are summed anew.
+
+Readers take the earliest stored copy of each line.
 
 A batch that is replayed after a failure rewrites exactly its own folders,
 and earlier batches are read only up to the batch before it, so a restart
@@ -28,10 +32,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from closebook.operators.ledger import ledger_lines
+from closebook.operators.ledger import first_copies, ledger_lines
 from closebook.sources.contracts import FACT_GL_ACTUALS
 
 BATCH_COLUMN = "ingest_batch"
+# Files that one micro-batch takes, which bounds what it keeps in memory.
+FILES_PER_BATCH = 1000
 LEDGER_COLUMNS = FACT_GL_ACTUALS.column_names
 TOTALS_COLUMNS = ["month_start", "account_id", "amount_usd", "line_count", "last_loaded_at"]
 
@@ -44,9 +50,12 @@ def stream_source(path: str) -> str:
 
 
 def _batches_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """What earlier batches stored; None only if nothing was ever stored."""
     try:
         stored = spark.read.parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return stored.where(F.col(BATCH_COLUMN) < batch_id)
 
@@ -64,58 +73,61 @@ class LedgerBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Used twice below; kept for this batch only (its size is the batch's).
-        first_copies = ledger_lines(batch.select(LEDGER_COLUMNS)).persist()
+        stored = _batches_before(spark, self.ledger_table, batch_id)
+        # Used more than once below; kept for this batch only (its size is the batch's).
+        arrived = ledger_lines(batch.select(LEDGER_COLUMNS)).withColumn("is_new", F.lit(1)).persist()
         try:
-            stored = _batches_before(spark, self.ledger_table, batch_id)
-            if stored is None:
-                new_lines = first_copies
-            else:
-                # Stored ids are probed against this batch's ids (the small
-                # side, which the optimizer broadcasts when it fits) rather
-                # than shuffled; only the ids seen before are anti-joined away.
-                seen = (stored.select("gl_line_id")
-                        .join(first_copies.select("gl_line_id"), "gl_line_id", "left_semi"))
-                new_lines = first_copies.join(seen, "gl_line_id", "left_anti")
-            _write_batch(new_lines.select(LEDGER_COLUMNS), self.ledger_table, batch_id)
+            lines, replaced = arrived, None
+            if stored is not None:
+                known = (stored.join(arrived.select("gl_line_id"), "gl_line_id", "left_semi")
+                         .select(*LEDGER_COLUMNS, F.lit(0).alias("is_new")))
+                # Of equal copies the stored one stays.
+                lines = first_copies(known.unionByName(arrived), "is_new").where("is_new = 1")
+                replaced = ledger_lines(known).join(lines.select("gl_line_id"), "gl_line_id", "left_semi")
+            _write_batch(lines.select(LEDGER_COLUMNS), self.ledger_table, batch_id)
+            if self.totals_table:
+                self._roll_totals(spark, batch_id, replaced)
         finally:
-            first_copies.unpersist()
-        if self.totals_table:
-            self._roll_totals(spark, batch_id)
-
-    def _roll_totals(self, spark: SparkSession, batch_id: int) -> None:
-        written = spark.read.parquet(f"{self.ledger_table}/{BATCH_COLUMN}={batch_id}")
-        increment = written.groupBy("month_start", "account_id").agg(
-            F.sum("amount_usd").alias("amount_usd"),
-            F.count(F.lit(1)).alias("line_count"),
-            F.max("loaded_at").alias("last_loaded_at"))
+            arrived.unpersist()
+
+    def _roll_totals(self, spark: SparkSession, batch_id: int, replaced: DataFrame | None) -> None:
+        group = ["month_start", "account_id"]
+        totals = _totals(spark.read.parquet(f"{self.ledger_table}/{BATCH_COLUMN}={batch_id}"))
         previous = _batches_before(spark, self.totals_table, batch_id)
         if previous is not None:
-            latest = previous.agg(F.max(BATCH_COLUMN)).first()[0]
-            if latest is not None:
-                snapshot = previous.where(F.col(BATCH_COLUMN) == latest).select(TOTALS_COLUMNS)
-                increment = (snapshot.unionByName(increment)
-                             .groupBy("month_start", "account_id")
-                             .agg(F.sum("amount_usd").alias("amount_usd"),
-                                  F.sum("line_count").alias("line_count"),
-                                  F.max("last_loaded_at").alias("last_loaded_at")))
-        totals = increment.select(
-            "month_start", "account_id", F.col("amount_usd").cast("decimal(18,2)"),
-            F.col("line_count").cast("bigint"), "last_loaded_at")
-        _write_batch(totals.coalesce(1), self.totals_table, batch_id)
+            snapshot = previous.join(previous.agg(F.max(BATCH_COLUMN).alias("latest")),
+                                     F.col(BATCH_COLUMN) == F.col("latest")).select(TOTALS_COLUMNS)
+            totals = (snapshot.unionByName(totals).groupBy(group).agg(
+                F.sum("amount_usd").alias("amount_usd"), F.sum("line_count").alias("line_count"),
+                F.max("last_loaded_at").alias("last_loaded_at")))
+        if replaced is not None:
+            changed = replaced.select(group).distinct().persist()
+            if not changed.isEmpty():
+                table = _batches_before(spark, self.ledger_table, batch_id + 1)
+                ids = table.join(changed, group, "left_semi").select("gl_line_id").distinct()
+                counted = ledger_lines(table.join(ids, "gl_line_id", "left_semi").select(LEDGER_COLUMNS))
+                totals = (totals.join(changed, group, "left_anti").select(TOTALS_COLUMNS)
+                          .unionByName(_totals(counted.join(changed, group, "left_semi"))))
+        _write_batch(totals.select(
+            *group, F.col("amount_usd").cast("decimal(18,2)"), F.col("line_count").cast("bigint"), "last_loaded_at"),
+            self.totals_table, batch_id)
+
+
+def _totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("month_start", "account_id").agg(
+        F.sum("amount_usd").alias("amount_usd"), F.count(F.lit(1)).alias("line_count"),
+        F.max("loaded_at").alias("last_loaded_at"))
 
 
 def ingest_ledger(spark: SparkSession, source: str, ledger_table: str, checkpoint: str,
-                  totals_table: str | None = None, max_files_per_trigger: int | None = None):
+                  totals_table: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH):
     """Run the ledger stream over everything available now, then stop.
 
     ``source`` is a folder (or glob) that receives ledger files, in arrival
     order. Rerunning with the same checkpoint resumes where the last run
     stopped.
     """
-    reader = spark.readStream.schema(FACT_GL_ACTUALS.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(FACT_GL_ACTUALS.schema).option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(stream_source(source)).writeStream
              .foreachBatch(LedgerBatchWriter(ledger_table, totals_table))
              .option("checkpointLocation", checkpoint)
@@ -127,7 +139,7 @@ def ingest_ledger(spark: SparkSession, source: str, ledger_table: str, checkpoin
 
 def read_ledger_table(spark: SparkSession, ledger_table: str) -> DataFrame:
     """The ingested ledger: one row per ``gl_line_id`` with the source columns."""
-    return spark.read.parquet(ledger_table).select(LEDGER_COLUMNS)
+    return ledger_lines(spark.read.parquet(ledger_table).select(LEDGER_COLUMNS))
 
 
 def read_monthly_actuals(spark: SparkSession, totals_table: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from closebook.operators import ledger_reports, revenue, services
 from closebook.operators.ledger import ledger_lines, ledger_lines_in_months
 from closebook.sources.extracts import export_extract
+from closebook.streaming.ledger import ingest_ledger, read_ledger_table, read_monthly_actuals
 from closebook.streaming.period_publish import publish_period
 from tests.builders import d, frame, month, tables
 
@@ -51,6 +52,20 @@ def test_a_period_that_lost_its_lines_is_published_empty(spark, scratch_dir):
     assert [r["gl_line_id"] for r in spark.read.parquet(target).collect()] == [2]
 
 
+def test_the_stream_counts_the_earliest_copy_in_whatever_order_files_arrive(spark, scratch_dir):
+    source, target, totals = (f"{scratch_dir}/{x}" for x in ("in", "ledger", "totals"))
+    arrivals = [[line(1, 5, amount=99), line(2, 3, amount=7)], [line(1, 2, amount=10), line(3, 9, month(2026, 5), 1)],
+                [line(2, 3, amount=7), line(2, 4, amount=8), line(3, 1, JUNE, 4)], [line(1, 3, amount=50)]]
+    for i, rows in enumerate(arrivals):
+        frame(spark, "fact_gl_actuals", rows).coalesce(1).write.mode("append").parquet(source)
+        if i != 1:
+            ingest_ledger(spark, source, target, f"{scratch_dir}/checkpoint", totals, max_files_per_trigger=1)
+    batch = ledger_lines(frame(spark, "fact_gl_actuals", [r for rows in arrivals for r in rows]))
+    assert sorted(read_ledger_table(spark, target).collect()) == sorted(batch.select(read_ledger_table(spark, target).columns).collect())
+    (row,) = [r for r in read_monthly_actuals(spark, totals).collect() if r["line_count"]]
+    assert tuple(row) == (JUNE, "A4000", d(21), 3, dt.datetime(2026, 7, 3))
+
+
 def test_extracts_keep_text_and_replace_an_interrupted_write(spark, scratch_dir):
     names = [("  Acme \"North\", Ltd ",), ("plain",)]
     path = f"{scratch_dir}/extract"
