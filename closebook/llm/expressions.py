@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +16,6 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 _BLOCK = 256
 
 
-def lower_ascii(text: Column) -> Column:
-    """``text`` with A-Z in lower case and every other character as it is."""
-    return (F.when(F.octet_length(text) == F.length(text), F.lower(text))
-            .otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)))
-
-
 def constant(value: list, ddl: str) -> Column:
     """A nested Python value as one literal of the type ``ddl``."""
     return F.from_json(F.lit(json.dumps(value)), ddl)
