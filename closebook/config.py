@@ -29,6 +29,9 @@ class ReviewConfig:
     # Calendar year covered by the budget and the forecast.
     plan_year: int = 2026
 
+    # First month of the payroll and workforce reports.
+    payroll_start: dt.date = dt.date(2023, 1, 1)
+
     # Scenario labels as they appear in the plan table and the reports.
     actual_label: str = "Actual"
     budget_label: str = "Budget"

@@ -1,12 +1,14 @@
-"""Receivables: open-invoice aging, exposure, past-due customers and DSO."""
+"""Receivables and billing: aging, exposure, past-due customers, DSO, expected receipts, deferred revenue."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.config import DEFAULT_CONFIG, ReviewConfig, add_months
-from closebook.functions.money import date_lit, money, ratio, sum_where
+from closebook.functions.money import date_lit, money, ratio, sum_where, zero_if_null
 from closebook.functions.ranking import top_k
 
 # Aging buckets in age order, with the largest days past due each one holds.
@@ -143,3 +145,72 @@ def days_sales_outstanding(aging: DataFrame, pnl: DataFrame,
         F.lit(days_in_window).cast("int").alias("days_in_window"),
         F.round(dso, 2).cast("double").alias("dso_days"))
 
+
+def collections_forecast(invoice: DataFrame, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Monthly cash receipts expected from open invoices, by how long each customer usually takes.
+
+    A customer without payment history takes as long as all customers on
+    average. What should have been paid by the as-of date is expected the day
+    after it. Copies of an invoice count once, and open amounts are summed per
+    customer and issue date before they meet the payment history.
+    """
+    invoices = invoice.select("invoice_id", "customer_id", "issue_date", "days_to_pay", "invoice_amount_usd",
+                              "outstanding_usd").dropDuplicates(["invoice_id"])
+    history = (invoices.where((F.col("invoice_amount_usd") > 0) & F.col("days_to_pay").isNotNull())
+               .groupBy("customer_id").agg(F.sum("days_to_pay").alias("days"), F.count(F.lit(1)).alias("paid")))
+
+    def usual(days: str, paid: str):
+        return F.round(F.try_divide(F.col(days).cast("decimal(18,0)"), F.col(paid).cast("decimal(18,0)"))).cast("int")
+
+    everyone = history.agg(F.sum("days").alias("all_days"), F.sum("paid").alias("all_paid")).select(
+        F.coalesce(usual("all_days", "all_paid"), F.lit(0)).alias("average"))
+    opened = (invoices.where(F.col("outstanding_usd") > 0).groupBy("customer_id", "issue_date")
+              .agg(F.count(F.lit(1)).alias("invoices"), F.sum("outstanding_usd").alias("open")))
+    next_day = date_lit(cfg.as_of_date + dt.timedelta(days=1))
+    expected = (opened.join(history.select("customer_id", usual("days", "paid").alias("own")), "customer_id", "left")
+                .crossJoin(everyone)
+                .withColumn("usual_date", F.date_add("issue_date", F.coalesce("own", "average"))))
+    return (expected.groupBy(F.trunc(F.greatest("usual_date", next_day), "month").alias("month_start")).agg(
+        F.sum("invoices").alias("invoice_count"), money(F.sum("open")).alias("expected_usd"),
+        money(sum_where(F.col("usual_date") < next_day, "open")).alias("past_usual_date_usd")))
+
+
+# Months that one subscription invoice covers, per billing cadence (one month for any other).
+BILLED_MONTHS = {"Annual": 12, "Quarterly": 3}
+
+
+def deferred_revenue_schedule(invoice: DataFrame, customer: DataFrame) -> DataFrame:
+    """Roll-forward of subscription revenue billed in advance, until the last billed month is earned.
+
+    Every invoice is earned in equal monthly parts from its issue month on;
+    rounding the running total leaves no remainder. Only sums per month, of
+    which there are few, are rolled forward.
+    """
+    invoices = (invoice.where(F.col("invoice_type") == "Subscription")
+                .select("invoice_id", "customer_id", "issue_date", "invoice_amount_usd").dropDuplicates(["invoice_id"]))
+    cadence = F.col("billing_cadence")
+    covered = F.lit(1)
+    for name, months in BILLED_MONTHS.items():
+        covered = F.when(cadence == name, months).otherwise(covered)
+    parts = (invoices.join(customer.select("customer_id", "billing_cadence"), "customer_id")
+             .select(F.trunc("issue_date", "month").alias("issued"), F.col("invoice_amount_usd").alias("amount"),
+                     covered.alias("n"))
+             # Equal amounts issued in one month are earned alike, so they are counted, not repeated.
+             .groupBy("issued", "amount", "n").agg(F.count(F.lit(1)).alias("times"))
+             .withColumn("k", F.explode(F.sequence(F.lit(1), "n"))))
+
+    def earned_after(months):
+        return money(F.col("amount") * months / F.col("n"))
+
+    flows = parts.groupBy(F.add_months("issued", F.col("k") - 1).alias("month_start")).agg(
+        F.sum(F.when(F.col("k") == 1, F.col("amount") * F.col("times")).otherwise(0)).alias("billed"),
+        F.sum((earned_after(F.col("k")) - earned_after(F.col("k") - 1)) * F.col("times")).alias("earned"))
+    first_to_last = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("interval 1 month"))
+    months = flows.agg(first_to_last.alias("months")).select(F.explode("months").alias("month_start"))
+    so_far = Window.orderBy("month_start")
+    return (months.join(flows, "month_start", "left")
+            .withColumn("billed", zero_if_null("billed")).withColumn("earned", zero_if_null("earned"))
+            .withColumn("closing", F.sum(F.col("billed") - F.col("earned")).over(so_far))
+            .select("month_start", money(F.col("closing") - F.col("billed") + F.col("earned")).alias("opening_deferred_usd"),
+                    money("billed").alias("billed_usd"), money("earned").alias("earned_usd"),
+                    money("closing").alias("closing_deferred_usd")))

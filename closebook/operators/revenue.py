@@ -350,3 +350,30 @@ def renewals_due(tables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     return sums.crossJoin(sums.agg(F.sum("arr").alias("company"))).select(
         "due_month", "segment", "credit_risk_tier", "customer_count",
         money("arr").alias("closing_arr_usd"), ratio("arr", "company").alias("arr_share"))
+
+
+def revenue_change_bridge(customer_revenue: DataFrame, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """First-half revenue against the prior year by what became of each customer, per stream and segment.
+
+    A subscription customer without closing ARR is lost even if it still had
+    revenue this year.
+    """
+    month = F.col("month_start")
+    now, before = (month.between(*map(date_lit, window)) for window in (cfg.ytd_window, cfg.prior_ytd_window))
+    streams = {"Subscription": "subscription_revenue_usd", "Services": "services_revenue_usd"}
+    halves = customer_revenue.where(now | before).groupBy("customer_id", "segment").agg(
+        sum_where(month == date_lit(cfg.closing_month), "ending_arr_usd").alias("closing_arr"),
+        *[sum_where(when, column).alias(f"{half}_{stream}") for stream, column in streams.items()
+          for half, when in (("prior", before), ("current", now))])
+    per_stream = halves.select("segment", F.inline(F.array(*[F.struct(
+        F.lit(stream).alias("revenue_stream"), F.col(f"prior_{stream}").alias("prior"),
+        F.col(f"current_{stream}").alias("current"),
+        ((F.col("closing_arr") == 0) if stream == "Subscription" else F.lit(False)).alias("ended"))
+        for stream in streams])))
+    prior, current = F.col("prior"), F.col("current")
+    driver = (F.when(prior == 0, "New").when((current == 0) | F.col("ended"), "Lost")
+              .when(current > prior, "Growth").when(current < prior, "Decline").otherwise("Unchanged"))
+    return (per_stream.where((prior != 0) | (current != 0)).groupBy("revenue_stream", "segment", driver.alias("driver"))
+            .agg(F.count(F.lit(1)).alias("customer_count"), money(F.sum(prior)).alias(f"h1_{cfg.prior_year}_revenue_usd"),
+                 money(F.sum(current)).alias(f"h1_{cfg.plan_year}_revenue_usd"),
+                 money(F.sum(current - prior)).alias("change_usd")))

@@ -16,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
-from closebook.operators import (audit, controls, ledger_reports, planning, pnl, receivables,
-                                 revenue, services, validation)
+from closebook.operators import (audit, controls, ledger_reports, planning, pnl, quarantine, receivables,
+                                 revenue, services, validation, workforce)
 from closebook.sources import extracts, views
 from closebook.sources.loader import FinanceTables, table_path
 from closebook.sources.workspace import stream_checkpoint, work_folder
@@ -510,3 +510,41 @@ def services_backlog(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFra
 def renewals_due(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
     """Recurring revenue up for renewal in the next twelve months."""
     return revenue.renewals_due(tables_at(spark, path), cfg)
+
+
+def revenue_change_bridge(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """First-half revenue change by new, lost, growing and shrinking customers."""
+    return revenue.revenue_change_bridge(revenue.customer_revenue_monthly(tables_at(spark, path)), cfg)
+
+
+def collections_forecast(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cash receipts expected from open invoices, per month."""
+    return receivables.collections_forecast(tables_at(spark, path)["fact_invoice"], cfg)
+
+
+def deferred_revenue_schedule(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Monthly roll-forward of subscription revenue billed in advance."""
+    t = tables_at(spark, path)
+    return receivables.deferred_revenue_schedule(t["fact_invoice"], t["dim_customer"])
+
+
+def payroll_roster_check(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Employee-months paid without employment, or employed without pay."""
+    t = tables_at(spark, path)
+    return workforce.payroll_roster_check(t["dim_employee"], t["fact_headcount_monthly"], cfg)
+
+
+def staffing_plan_variance(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Payroll against the staffing plan, split into open positions and pay."""
+    t = tables_at(spark, path)
+    return workforce.staffing_plan_variance(t["fact_headcount_monthly"], t["fact_headcount_plan"], cfg)
+
+
+def workforce_movements(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Hires, leavers, closing staff and attrition per month and department."""
+    return workforce.workforce_movements(tables_at(spark, path)["dim_employee"], cfg)
+
+
+def ledger_quarantine(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG, folder: str | None = None) -> DataFrame:
+    """Write the usable and the quarantined ledger lines apart; the quarantined ones with their reasons."""
+    return quarantine.write_ledger_parts(tables_at(spark, path), folder or work_folder(spark, "ledger_parts", path))

@@ -1,4 +1,4 @@
-"""Declared schemas, keys and foreign keys of the twelve finance source tables.
+"""Declared schemas, keys and foreign keys of the source tables.
 
 The contract is what the audits check the data against: a table is read with
 exactly these columns and types, its declared key should be unique and
@@ -146,13 +146,26 @@ FACT_PLAN = _contract(
     ["plan_scenario", "plan_version", "month_start", "account_id", "department_id",
      "region_id", "business_line"])
 
+DIM_EMPLOYEE = _contract(
+    "dim_employee",
+    [("employee_id", S), ("hire_month", D), ("end_month", D), ("department_id", S)],
+    ["employee_id"])
+
+FACT_HEADCOUNT_PLAN = _contract(
+    "fact_headcount_plan",
+    [("month_start", D), ("department_id", S), ("region_id", S), ("planned_fte", QTY),
+     ("planned_cost_usd", MONEY)],
+    ["month_start", "department_id", "region_id"])
+
 # Source tables in the order of the monthly review.
 FINANCE_TABLES: tuple[TableContract, ...] = (
     DIM_REGION, DIM_DEPARTMENT, DIM_ACCOUNT, DIM_CUSTOMER, DIM_PROJECT,
     FACT_SUBSCRIPTION_MRR, FACT_PROJECT_FINANCIALS, FACT_HEADCOUNT_MONTHLY,
     FACT_UTILIZATION_MONTHLY, FACT_INVOICE, FACT_GL_ACTUALS, FACT_PLAN,
 )
-CONTRACTS: dict[str, TableContract] = {c.name: c for c in FINANCE_TABLES}
+# Read by the workforce reports only; the source audit does not cover them.
+WORKFORCE_TABLES: tuple[TableContract, ...] = (DIM_EMPLOYEE, FACT_HEADCOUNT_PLAN)
+CONTRACTS: dict[str, TableContract] = {c.name: c for c in FINANCE_TABLES + WORKFORCE_TABLES}
 
 # An id column refers to the dimension that owns it, in every other table
 # that carries a column of the same name.

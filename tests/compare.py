@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-from closebook.sources.contracts import FINANCE_TABLES
+from closebook.sources.contracts import CONTRACTS
 from closebook.sources.loader import table_path
 
 # A ratio rounded to 4 places may differ in the last place where the exact
@@ -19,9 +19,9 @@ RATIO_TOLERANCE = float(os.environ.get("RATIO_TOLERANCE", "1.01e-4"))
 
 def duckdb_result(folder: str, sql: str):
     con = duckdb.connect()
-    for contract in FINANCE_TABLES:
-        path = table_path(folder, contract.name)
-        con.execute(f"CREATE VIEW {contract.name} AS SELECT * FROM read_parquet('{path}')")
+    for name in CONTRACTS:
+        path = table_path(folder, name)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     return columns, cur.fetchall()
