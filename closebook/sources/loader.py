@@ -111,13 +111,15 @@ class FinanceTables(Mapping):
         self.spark = spark
         self._loader = loader
         self._frames: dict[str, DataFrame] = {}
+        # Where the tables' Parquet files are, if that is what they are read from.
+        self.folder: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> FinanceTables:
         def load(name):
             return load_table(spark, table_path(folder, name, fmt), CONTRACTS[name], fmt)
         tables = cls(spark, load)
-        tables.folder = folder
+        tables.folder = folder if fmt == "parquet" else None
         return tables
 
     @classmethod

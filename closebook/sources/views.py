@@ -8,47 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
-from closebook.sources.loader import FinanceTables
-
-REPORTING_VIEWS = ["scenario_pnl_detail", "monthly_pnl", "arr_bridge_monthly", "monthly_kpi",
-                   "customer_revenue_monthly", "project_margin", "headcount_utilization",
-                   "ar_aging", "variance_ytd"]
-
-
-def reporting_view_frames(tables: FinanceTables, cfg: ReviewConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """The nine reporting views as lazy DataFrames over ``tables``."""
-    from closebook.operators import pnl, receivables, revenue, services
-
-    detail = pnl.scenario_pnl_detail(tables, cfg)
-    statement = pnl.monthly_pnl_from_detail(detail)
-    bridge = revenue.arr_bridge_monthly(tables["fact_subscription_mrr"])
-    return {
-        "scenario_pnl_detail": detail,
-        "monthly_pnl": statement,
-        "arr_bridge_monthly": bridge,
-        "monthly_kpi": pnl.monthly_kpi(statement, bridge, tables["fact_headcount_monthly"],
-                                       tables["fact_utilization_monthly"], cfg),
-        "customer_revenue_monthly": revenue.customer_revenue_monthly(tables),
-        "project_margin": services.project_margin(tables),
-        "headcount_utilization": services.headcount_utilization(tables, cfg),
-        "ar_aging": receivables.ar_aging(tables),
-        "variance_ytd": pnl.variance_ytd(tables, cfg),
-    }
+from closebook.sources.contracts import CONTRACTS
+from closebook.sources.loader import FinanceTables, table_path
+from closebook.sources.view_sql import create_view, view_statements
+
+
+def register_sources(tables: FinanceTables) -> None:
+    """Make every source table a temp view of its name; Parquet tables follow their files."""
+    for name in tables:
+        frame = tables[name]
+        if tables.folder is None:
+            frame.createOrReplaceTempView(name)
+        else:
+            path = table_path(tables.folder, name).replace("`", "``")
+            create_view(tables.spark, name, f"SELECT {', '.join(CONTRACTS[name].column_names)} FROM parquet.`{path}`")
 
 
 def register_reporting_views(tables: FinanceTables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Drop and recreate the source and reporting temp views; one row per reporting view.
+    """Create or replace the source and reporting temp views; one row per reporting view.
 
-    Views are plans, not copies: reading one scans the current files of
-    its source tables. The returned frame counts each view's rows when read.
+    Views hold no rows, and each query on one reads the files that its
+    sources have by then. The returned frame counts each view's rows when read.
     """
-    spark = tables.spark
-    for name in tables:
-        spark.catalog.dropTempView(name)
-        tables[name].createOrReplaceTempView(name)
-    for name, frame in reporting_view_frames(tables, cfg).items():
-        spark.catalog.dropTempView(name)
-        frame.createOrReplaceTempView(name)
-    counts = [spark.table(v).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(v).alias("view_name"), "row_count") for v in REPORTING_VIEWS]
+    register_sources(tables)
+    statements = view_statements(cfg)
+    for name, query in statements.items():
+        create_view(tables.spark, name, query)
+    counts = [tables.spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("view_name"), "row_count") for name in statements]
     return reduce(DataFrame.unionByName, counts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebook.plans import monthly_review
 from closebook.sources.contracts import DIM_REGION
 from closebook.sources.extracts import export_extract
-from closebook.sources.loader import SchemaMismatchError, load_table
+from closebook.sources.loader import FinanceTables, SchemaMismatchError, load_table
 from tests.builders import dims
 
 
@@ -48,6 +48,26 @@ def test_views_answer_sql(spark, sf001):
     assert spark.sql("SELECT * FROM variance_ytd ORDER BY pnl_line").collect() == direct
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_each_view_returns_its_report(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    names = [r["view_name"] for r in monthly_review.register_reporting_views(spark, path).collect()]
+    for name in names:
+        view, report = spark.table(name), getattr(monthly_review, name)(spark, path)
+        assert view.dtypes == report.dtypes, name
+        assert view.exceptAll(report).isEmpty() and report.exceptAll(view).isEmpty(), name
+
+
+def test_views_follow_their_sources(spark, sf001, scratch_dir):
+    tables = FinanceTables.from_folder(spark, sf001)
+    for name in tables:
+        tables[name].limit(1000).write.parquet(f"{scratch_dir}/{name}")
+    monthly_review.register_reporting_views(spark, scratch_dir)
+    before = spark.table("ar_aging").count()
+    tables["fact_invoice"].limit(1000).write.mode("append").parquet(f"{scratch_dir}/fact_invoice")
+    assert before > 0 and spark.table("ar_aging").count() == 2 * before
+
+
 def test_extract_pack_counts_match_reports(spark, sf001, scratch_dir):
     folder = os.path.join(scratch_dir, "extracts")
     written = {r["extract_name"]: r["row_count"] for r in
