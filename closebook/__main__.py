@@ -2,9 +2,9 @@
 
     python -m closebook REPORT FOLDER [--show N] [--csv OUT] [--master URL]
 
-REPORT is any report of ``closebook.plans.monthly_review`` (``--list`` shows
-them); FOLDER holds the source tables. The report is shown, or written as a
-header-bearing CSV folder with ``--csv``.
+REPORT is any report of ``closebook.plans`` (``--list`` shows them); FOLDER
+holds the source tables. The report is shown, or written as a header-bearing
+CSV folder with ``--csv``.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ import inspect
 import sys
 
 from closebook.plans import monthly_review
+from closebook.plans.full_review import monthly_finance_review
 
 
 def report_functions() -> dict:
-    return {name: fn for name, fn in inspect.getmembers(monthly_review, inspect.isfunction)
-            if fn.__module__ == monthly_review.__name__ and name != "tables_at"}
+    reports = {name: fn for name, fn in inspect.getmembers(monthly_review, inspect.isfunction)
+               if fn.__module__ == monthly_review.__name__ and name != "tables_at"}
+    return reports | {"monthly_finance_review": monthly_finance_review}
 
 
 def main(argv=None) -> int:

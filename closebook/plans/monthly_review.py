@@ -19,6 +19,7 @@ from closebook.config import DEFAULT_CONFIG, ReviewConfig
 from closebook.operators import (audit, controls, ledger_reports, planning, pnl, quarantine, receivables,
                                  revenue, services, validation, workforce)
 from closebook.sources import extracts, views
+from closebook.sources.file_schemas import check_every_file
 from closebook.sources.loader import FinanceTables, table_path
 from closebook.sources.workspace import stream_checkpoint, work_folder
 from closebook.streaming import ledger as ledger_stream
@@ -275,8 +276,10 @@ def allocate_project_labor(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> D
 # Source audit and close ----------------------------------------------------
 
 def load_finance_sources(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Load the twelve sources against their schemas and report what was read."""
-    return audit.load_report(tables_at(spark, path))
+    """Load the twelve sources, every file against its declared schema, and report what was read."""
+    tables = tables_at(spark, path)
+    check_every_file(tables)
+    return audit.load_report(tables)
 
 
 def table_row_counts(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -8,8 +8,10 @@ period and account that count each line once.
 Each micro-batch is handled in ``foreachBatch``:
 
 1. the batch's own copies are reduced to the earliest per ``gl_line_id``;
-2. stored copies of the same ids are looked up: the stored table is probed
-   against the batch's ids, and only what matches meets the batch. A copy is
+2. stored copies of the same ids are looked up. Stored lines are kept in
+   folders by id range, and only the ranges that the batch touches are read
+   and probed against its ids, so the cost of a batch does not grow with the
+   history as long as ids rise over time. A copy is
    written when its id is new or when it is earlier than the stored one, so
    the order in which files arrive makes no difference;
 3. these lines are written to the table folder of that batch id, and the
@@ -28,8 +30,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 from pyspark.sql.utils import AnalysisException
 
 from closebook.operators.ledger import first_copies, ledger_lines
@@ -38,7 +41,10 @@ from closebook.sources.contracts import FACT_GL_ACTUALS
 BATCH_COLUMN = "ingest_batch"
 # Files that one micro-batch takes, which bounds what it keeps in memory.
 FILES_PER_BATCH = 1000
+# Ledger ids that share a folder: a few hundred megabytes of lines.
+IDS_PER_RANGE = 10_000_000
 LEDGER_COLUMNS = FACT_GL_ACTUALS.column_names
+LEDGER_SCHEMA = FACT_GL_ACTUALS.schema.add("id_range", LongType()).add(BATCH_COLUMN, LongType())
 TOTALS_COLUMNS = ["month_start", "account_id", "amount_usd", "line_count", "last_loaded_at"]
 
 
@@ -49,10 +55,15 @@ def stream_source(path: str) -> str:
     return path
 
 
-def _batches_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+def _id_range() -> Column:
+    return F.floor(F.col("gl_line_id") / IDS_PER_RANGE).alias("id_range")
+
+
+def _batches_before(spark: SparkSession, table: str, batch_id: int, schema: StructType | None = None) -> DataFrame | None:
     """What earlier batches stored; None only if nothing was ever stored."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        stored = spark.read.parquet(table)
+        stored = reader.parquet(table)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -60,8 +71,8 @@ def _batches_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame
     return stored.where(F.col(BATCH_COLUMN) < batch_id)
 
 
-def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+def _write_batch(df: DataFrame, table: str, batch_id: int, *partitions: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
 
 
 class LedgerBatchWriter:
@@ -73,18 +84,21 @@ class LedgerBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = _batches_before(spark, self.ledger_table, batch_id)
+        stored = _batches_before(spark, self.ledger_table, batch_id, LEDGER_SCHEMA)
         # Used more than once below; kept for this batch only (its size is the batch's).
         arrived = ledger_lines(batch.select(LEDGER_COLUMNS)).withColumn("is_new", F.lit(1)).persist()
         try:
             lines, replaced = arrived, None
             if stored is not None:
-                known = (stored.join(arrived.select("gl_line_id"), "gl_line_id", "left_semi")
+                touched = [row["id_range"] for row in arrived.select(_id_range()).distinct().collect()]
+                known = (stored.where(F.col("id_range").isin(touched)).join(arrived.select("gl_line_id"), "gl_line_id", "left_semi")
                          .select(*LEDGER_COLUMNS, F.lit(0).alias("is_new")))
                 # Of equal copies the stored one stays.
                 lines = first_copies(known.unionByName(arrived), "is_new").where("is_new = 1")
                 replaced = ledger_lines(known).join(lines.select("gl_line_id"), "gl_line_id", "left_semi")
-            _write_batch(lines.select(LEDGER_COLUMNS), self.ledger_table, batch_id)
+            # Rebalancing gives each range few files, and splits one that holds most of the batch.
+            _write_batch(lines.select(*LEDGER_COLUMNS, _id_range()).hint("rebalance", "id_range"),
+                         self.ledger_table, batch_id, "id_range")
             if self.totals_table:
                 self._roll_totals(spark, batch_id, replaced)
         finally:
@@ -92,7 +106,8 @@ class LedgerBatchWriter:
 
     def _roll_totals(self, spark: SparkSession, batch_id: int, replaced: DataFrame | None) -> None:
         group = ["month_start", "account_id"]
-        totals = _totals(spark.read.parquet(f"{self.ledger_table}/{BATCH_COLUMN}={batch_id}"))
+        table = _batches_before(spark, self.ledger_table, batch_id + 1, LEDGER_SCHEMA)
+        totals = _totals(table.where(F.col(BATCH_COLUMN) == batch_id))
         previous = _batches_before(spark, self.totals_table, batch_id)
         if previous is not None:
             snapshot = previous.join(previous.agg(F.max(BATCH_COLUMN).alias("latest")),
@@ -103,7 +118,6 @@ class LedgerBatchWriter:
         if replaced is not None:
             changed = replaced.select(group).distinct().persist()
             if not changed.isEmpty():
-                table = _batches_before(spark, self.ledger_table, batch_id + 1)
                 ids = table.join(changed, group, "left_semi").select("gl_line_id").distinct()
                 counted = ledger_lines(table.join(ids, "gl_line_id", "left_semi").select(LEDGER_COLUMNS))
                 totals = (totals.join(changed, group, "left_anti").select(TOTALS_COLUMNS)
@@ -139,7 +153,7 @@ def ingest_ledger(spark: SparkSession, source: str, ledger_table: str, checkpoin
 
 def read_ledger_table(spark: SparkSession, ledger_table: str) -> DataFrame:
     """The ingested ledger: one row per ``gl_line_id`` with the source columns."""
-    return ledger_lines(spark.read.parquet(ledger_table).select(LEDGER_COLUMNS))
+    return ledger_lines(spark.read.schema(LEDGER_SCHEMA).parquet(ledger_table).select(LEDGER_COLUMNS))
 
 
 def read_monthly_actuals(spark: SparkSession, totals_table: str) -> DataFrame:

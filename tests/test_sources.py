@@ -26,6 +26,18 @@ def test_parquet_with_a_changed_type_is_rejected(spark, scratch_dir):
         load_table(spark, renamed, DIM_REGION)
 
 
+@pytest.mark.parametrize("change", [lambda df: df.drop("segment"),
+                                    lambda df: df.withColumn("renewal_month", F.col("renewal_month").cast("bigint"))])
+def test_one_differing_file_stops_the_load(spark, data_root, scratch_dir, change):
+    tables = FinanceTables.from_folder(spark, os.path.join(data_root, "sf0.001"))
+    for name in tables:
+        tables[name].limit(20).write.parquet(f"{scratch_dir}/{name}")
+    assert monthly_review.load_finance_sources(spark, scratch_dir).count() == 12
+    change(tables["dim_customer"].limit(1)).write.mode("append").parquet(f"{scratch_dir}/dim_customer")
+    with pytest.raises(SchemaMismatchError, match="dim_customer"):
+        monthly_review.load_finance_sources(spark, scratch_dir)
+
+
 def test_csv_round_trip_and_malformed_value(spark, scratch_dir):
     region = dims(spark)["dim_region"]
     path = os.path.join(scratch_dir, "dim_region_csv")
