@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
 from decimal import Decimal
 
 import duckdb
@@ -12,10 +11,6 @@ import duckdb
 from closebook.sources.contracts import CONTRACTS
 from closebook.sources.loader import table_path
 
-# A ratio rounded to 4 places may differ in the last place where the exact
-# quotient is a tie and one side rounds a double (RATIO_TOLERANCE=0 for exact).
-RATIO_TOLERANCE = float(os.environ.get("RATIO_TOLERANCE", "1.01e-4"))
-
 
 def duckdb_result(folder: str, sql: str):
     con = duckdb.connect()
@@ -52,7 +47,7 @@ def _close(a, b):
     x, y = float(a[1]), float(b[1])
     if math.isnan(x) and math.isnan(y):
         return True
-    return abs(x - y) <= RATIO_TOLERANCE
+    return x == y
 
 
 def assert_same_rows(spark_df, sql_columns, sql_rows, ordered=False):
