@@ -7,8 +7,9 @@ of words that any item contains; a run long enough is a leak.
 
 The automaton is built from the items and sent to the executors, so their
 words are counted first: a benchmark of more than ``PART_WORDS`` words is cut
-into parts of about that size, each with an automaton and a pass of its own.
-The result does not depend on the cut.
+into parts of about that size, each with an automaton of its own. What they find
+in a text is joined before anything is judged or removed, so the result does
+not depend on the cut.
 
 A missing text has no words and is clean. Items without words match nothing.
 Documents are judged row by row, so repeated rows get the same result.
@@ -90,15 +91,25 @@ def scan_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
         F.array_sort(F.array_distinct(F.flatten(F.array(*[f"{p}.items" for p in parts])))).alias("items"))
 
 
-def without_leaks(text: bytes, automaton: WindowAutomaton, most_share: float) -> bytes | None:
+def joined_spans(words: list[bytes], parts: list[WindowAutomaton]) -> list[tuple[int, int]]:
+    """Spans of leaked words by all parts of the benchmark, in order and apart."""
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(span for part in parts for span in part.hits(words)[0]):
+        if spans and start <= spans[-1][1]:
+            start, end = spans[-1][0], max(end, spans.pop()[1])
+        spans.append((start, end))
+    return spans
+
+
+def without_leaks(text: bytes, parts: list[WindowAutomaton], most_share: float) -> bytes | None:
     """``text`` without its leaked passages, or None if more than ``most_share`` of its words are leaked.
 
-    What stands around a cut may form a new passage, so the text is read
-    again until it is clean.
+    What stands around a cut may form a new passage, of any part of the
+    benchmark, so the text is read again until it is clean.
     """
     while True:
         words = words_of(text)
-        spans, _ = automaton.hits(words)
+        spans = joined_spans(words, parts)
         if not spans:
             return text
         if sum(b - a for a, b in spans) > most_share * len(words):
@@ -111,14 +122,14 @@ def without_leaks(text: bytes, automaton: WindowAutomaton, most_share: float) ->
         text = b"".join(kept + [text[last:]])
 
 
-def _cleaned(text: Column, automaton: WindowAutomaton, most_share: float) -> Column:
+def _cleaned(text: Column, parts: list[WindowAutomaton], most_share: float) -> Column:
     """``struct<dropped, text>``; ``text`` is null unless something was cut out of it."""
     @F.arrow_udf("struct<dropped:boolean,text:string>")
     def clean(texts: pa.Array) -> pa.Array:
         dropped, changed = [], []
         for value in texts:
             before = value.as_py() or b""
-            after = without_leaks(before, automaton, most_share)
+            after = without_leaks(before, parts, most_share)
             dropped.append(after is None)
             changed.append(None if after is None or after == before else after)
         return pa.StructArray.from_arrays(
@@ -142,7 +153,6 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", leng
             return before
         return F.coalesce(after if name == text else F.length(after).cast(docs.schema[name].dataType), before)
 
-    for automaton in automata(benchmark, item, text, window):
-        docs = (docs.select(F.struct("*").alias("row"), _cleaned(F.col(text), automaton, most_share).alias("clean"))
-                .where("not clean.dropped").select(*[column(c).alias(c) for c in docs.columns]))
-    return docs
+    clean = _cleaned(F.col(text), automata(benchmark, item, text, window), most_share)
+    return (docs.select(F.struct("*").alias("row"), clean.alias("clean"))
+            .where("not clean.dropped").select(*[column(c).alias(c) for c in docs.columns]))

@@ -69,6 +69,20 @@ def test_removal_leaves_no_leak_and_no_change_elsewhere(spark):
             assert leaks(rows[i]["text"], items)[1] == 0 and rows[i]["n_chars"] == len(rows[i]["text"])
 
 
+def test_removal_is_the_same_for_a_benchmark_in_parts(spark, monkeypatch):
+    own = [[f"{name}{i}" for i in range(60)] for name in "abc"]
+    items = [(i, " ".join(words[:40])) for i, words in enumerate(own)]
+    # Seven tenths leaked, from two items; and passages that appear only when another one is cut out.
+    texts = [" ".join(own[0][:40] + [f"x{i}" for i in range(30)] + own[1][:30])]
+    texts += [" ".join([f"x{i}" for i in range(60)] + own[i][:5] + own[j][:20] + own[i][5:10] + [f"y{i}" for i in range(20)])
+              for i in range(3) for j in range(3) if i != j]
+    clean = " ".join([f"x{i}" for i in range(60)] + [f"y{i}" for i in range(20)])
+    for part_words in (1_000_000, 15):
+        monkeypatch.setattr(decontamination, "PART_WORDS", part_words)
+        kept = remove_leaks(documents(spark, texts), benchmark(spark, items)).collect()
+        assert {r["doc_id"]: " ".join(r["text"].split()) for r in kept} == {i: clean for i in range(1, 7)}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ODD_TEXTS)
     nothing = benchmark(spark, [(1, "a b")]).where("false")
