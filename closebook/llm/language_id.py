@@ -131,6 +131,21 @@ def identify(text: Column, profiles: dict[str, np.ndarray], size: int = PROFILE_
     return nearest(text)
 
 
+def has_letter(text: Column) -> Column:
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([LETTERS.search(value.as_py() or "") is not None for value in texts], pa.bool_())
+
+    return found(text)
+
+
 def keep_identified(docs: DataFrame, labelled: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` without the rows whose text is in no language at all: missing, or without a letter."""
-    return docs.where(identify(F.col(text), learn_profiles(labelled, text, lang))["lang"] != UNDETERMINED)
+    """``docs`` without the rows whose text is in no language at all: missing, or without a letter.
+
+    Without any labelled text there is no language to tell, and every text
+    with a letter stays. Texts labelled ``und`` teach no language.
+    """
+    profiles = learn_profiles(labelled.where(F.col(lang) != UNDETERMINED), text, lang)
+    if not profiles:
+        return docs.where(has_letter(F.col(text)))
+    return docs.where(identify(F.col(text), profiles)["lang"] != UNDETERMINED)

@@ -40,3 +40,12 @@ def test_odd_texts(spark):
     assert kept.columns == docs.columns and kept.count() == len(found) - 5
     assert {r["x"]["lang"] for r in docs.select(identify(F.col("text"), {}).alias("x")).collect()} == {"und"}
     assert keep_identified(docs.where("false"), docs.where("false")).count() == 0
+
+
+def test_texts_with_letters_stay_when_no_language_is_labelled(spark):
+    docs = documents(spark, ODD_TEXTS)
+    expected = {r["doc_id"] for r in keep_identified(docs, docs).collect()}
+    assert expected == {4, 5, 6, 7, 8}
+    for label in (None, "und"):
+        unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))
+        assert {r["doc_id"] for r in keep_identified(unlabelled, unlabelled).collect()} == expected
