@@ -4,7 +4,9 @@ Known forms are found by pattern. Any other token of key characters that
 mixes letters and digits is tested for randomness within the encoding its
 characters suggest: chi-squared uniformity over the alphabet, the runs test
 above and below the alphabet's middle, and the correlation of neighbouring
-symbols. A key drawn at random passes all three.
+symbols. A key drawn at random passes all three. No encoding has both + or /
+and - or _, so a token with both, such as a path with a dash somewhere, is
+taken apart and its pieces are tested as tokens.
 
 Short tokens pass such tests easily, so what remains is held to a false
 discovery limit: each token carries the likelihood ratio between a random
@@ -33,7 +35,9 @@ ASSIGNMENT = (r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*
 ACCESS_KEY = r"AKIA[A-Z0-9]+"
 HEX_KEY = r"[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "random")
-KEY_TOKEN = r"[A-Za-z0-9+/_-]{16,}"
+# A whole token without - and _; else what stands between slashes, if it has neither; else what has no + and no /.
+KEY_TOKEN = (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{16,}+(?![_-])|(?<![A-Za-z0-9+_-])[A-Za-z0-9+]{16,}+(?![_-])"
+             r"|[A-Za-z0-9_-]{16,}+")
 
 FALSE_DISCOVERIES = 0.01
 # Each of the three tests may be off by this many standard deviations: a random key fails
