@@ -53,6 +53,23 @@ def test_taken_words_come_near_the_targets_and_reruns_agree(spark):
         assert taken[source] == pytest.approx(target, rel=0.03)
 
 
+def test_sources_of_few_documents_come_near_their_targets(spark):
+    rng = random.Random(3)
+    rows = [(f"s{i:02}", rng.randint(100, 1000)) for i in range(40) for _ in range(10)]
+    # A few long texts among many short ones, and sources of a single text.
+    rows += [("t0", 20_000)] * 3 + [("t0", 10)] * 200 + [("t1", 15_000), ("t2", 300)]
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(rows)], "doc_id bigint, text string, source string")
+    taken, targets, largest = defaultdict(int), {}, defaultdict(int)
+    for r in mix_sources(docs).select("row.source", "size", "target", "reads").collect():
+        taken[r["source"]] += r["size"] * r["reads"]
+        targets[r["source"]] = r["target"]
+        largest[r["source"]] = max(largest[r["source"]], r["size"])
+    assert all(taken[s] > 0 for s in targets)
+    misses = {s: abs(taken[s] - targets[s]) / targets[s] for s in targets if s[0] == "s"}
+    assert max(misses.values()) < 0.1 and sum(misses.values()) / len(misses) < 0.03
+    assert all(abs(taken[s] - targets[s]) <= largest[s] for s in targets)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, ODD_TEXTS).selectExpr("*", "1 as size", "2 as target", "3 as s", "4 as row", "5 as reads")
     mixed = mix_sources(docs)
