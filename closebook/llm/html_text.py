@@ -11,6 +11,7 @@ end tag without its element is ignored, and open elements end with the page.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -33,8 +34,9 @@ ENDS = {
 }
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
-# Elements may nest this deep; deeper ones add their text to the element at the limit.
-DEPTH = 150
+# Lists, quotations and tables are indented or set in columns this deep inside each other; in
+# deeper ones every item and cell is a line of its own, so that indents do not outgrow the text.
+LEVELS = 150
 # Cells are padded up to this width, so that one wide cell does not widen every row.
 CELL_WIDTH = 40
 
@@ -53,14 +55,18 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        # Where the open elements of each tag stand in ``open``, so that deep pages need no search.
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
 
     def _end(self, tags: set[str], holders: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in holders:
-                return
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
+        place = self._innermost(tags)
+        if place > self._innermost(holders):
+            for element in self.open[place:]:
+                self.places[element.tag].pop()
+            del self.open[place:]
 
     def handle_starttag(self, tag, attrs):
         if tag == "body":
@@ -71,7 +77,8 @@ class TreeBuilder(HTMLParser):
             self._end(*ENDS[tag])
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEPTH:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
@@ -110,61 +117,69 @@ class Lines:
         self.done.extend(lines)
 
 
-def lay_out(element: Element) -> list[str]:
+def lay_out(element: Element, level: int = 0) -> list[str]:
     lines = Lines()
-    _write(element, lines)
+    _write(element, lines, level)
     lines.end_line()
     while lines.done and not lines.done[-1]:
         lines.done.pop()
     return lines.done
 
 
-def _write(element: Element, lines: Lines) -> None:
-    item = 0
-    for child in element.children:
-        if isinstance(child, str):
+def _write(element: Element, lines: Lines, level: int) -> None:
+    """Write what ``element`` holds; only what is laid out by itself, up to LEVELS deep, is a call of its own."""
+    outer = []
+    tag, children, item, end = element.tag, iter(element.children), 0, None
+    while True:
+        child = next(children, None)
+        if child is None:
+            if end:
+                end()
+            if not outer:
+                return
+            tag, children, item, end = outer.pop()
+        elif isinstance(child, str):
             lines.write(child)
         elif child.hidden:
             continue
         elif child.tag == "br":
             lines.end_line()
-        elif child.tag in SPACED:
+        elif child.tag == "pre":
             lines.end_block()
-            if child.tag == "table":
-                lines.add(_table(child))
-            elif child.tag == "pre":
-                lines.add("".join(_texts(child)).strip("\n").split("\n"))
-            elif child.tag == "blockquote":
-                lines.add(["  " + line if line else "" for line in lay_out(child)])
-            else:
-                _write(child, lines)
+            lines.add("".join(_texts(child)).strip("\n").split("\n"))
             lines.end_block()
-        elif child.tag == "li":
+        elif child.tag in ("table", "blockquote") and level < LEVELS:
+            lines.end_block()
+            lines.add(_table(child, level + 1) if child.tag == "table" else
+                      ["  " + line if line else "" for line in lay_out(child, level + 1)])
+            lines.end_block()
+        elif child.tag == "li" and level < LEVELS:
             item += 1
-            marker = f"{item}. " if element.tag == "ol" else "- "
-            text = lay_out(child)
+            marker = f"{item}. " if tag == "ol" else "- "
+            text = lay_out(child, level + 1)
             lines.add([(marker if i == 0 else " " * len(marker)) + line if line else "" for i, line in enumerate(text)])
-        elif child.tag in PLAIN:
-            lines.end_line()
-            _write(child, lines)
-            lines.end_line()
         else:
-            _write(child, lines)
+            outer.append((tag, children, item, end))
+            tag, children, item = child.tag, iter(child.children), 0
+            end = lines.end_block if tag in SPACED else lines.end_line if tag in PLAIN else None
+            if end:
+                end()
 
 
 def _texts(element: Element) -> list[str]:
-    found = []
-    for child in element.children:
+    found, left = [], element.children[::-1]
+    while left:
+        child = left.pop()
         if isinstance(child, str):
             found.append(child)
         elif child.tag == "br":
             found.append("\n")
         elif not child.hidden:
-            found.extend(_texts(child))
+            left.extend(reversed(child.children))
     return found
 
 
-def _table(table: Element) -> list[str]:
+def _table(table: Element, level: int) -> list[str]:
     """Captions and stray content first, then a line per row with its cells in columns."""
     outside, rows = Element("div", {}), []
 
@@ -203,14 +218,14 @@ def _table(table: Element) -> list[str]:
             for i in range(across):
                 if down > 1:
                     below[len(cells)] = down - 1
-                cells.append(lay_out(child) if i == 0 else [])
+                cells.append(lay_out(child, level) if i == 0 else [])
         skip_spanned()
         grid.append(cells)
     widths = [0] * max(map(len, grid), default=0)
     for cells in grid:
         for i, cell in enumerate(cells):
             widths[i] = max(widths[i], min(CELL_WIDTH, max(map(len, cell), default=0)))
-    text = lay_out(outside)
+    text = lay_out(outside, level)
     for cells in grid:
         for k in range(max(map(len, cells), default=0)):
             parts = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(cells, widths) if width]

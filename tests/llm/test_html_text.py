@@ -29,6 +29,19 @@ def test_preformatted_text_keeps_its_spaces():
     assert visible_text("<p>x</p><pre>a  b\n  c</pre>") == "x\n\na  b\n  c"
 
 
+def test_hidden_parts_stay_hidden_at_any_depth():
+    hidden = "<script>no()</script><style>no</style><div hidden>no<div>no</div></div>"
+    for depth in (149, 150, 5000):
+        page = "<p>a</p><div>" + "<div>" * depth + hidden + "b" + "</div>" * depth + "c</div>d"
+        assert visible_text(page) == "a\n\nb\nc\nd"
+
+
+def test_deep_lists_quotations_and_tables_keep_their_text():
+    for start in ("<ul><li>", "<blockquote>", "<table><tr><td>", "<b>", "<pre>"):
+        text = visible_text("".join(f"{start}w{i} " for i in range(3000)) + "<i hidden>no</i>")
+        assert text.replace("-", " ").split() == [f"w{i}" for i in range(3000)]
+
+
 def test_broken_and_odd_pages(spark):
     deep = "<div>" * 5000 + "core" + "</div>" * 4000
     pages = [None, "", "plain", "</p></div>x", "<p>a</b></i>b", deep, "<td>cell</td>", "a < b & c", "<p " + "x" * 50, "w " * 200_000]
