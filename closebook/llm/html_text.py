@@ -32,6 +32,8 @@ ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}),
     **{part: ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}) for part in ("thead", "tbody", "tfoot")},
 }
+# What may stand in a page's head; anything else ends a head that is still open.
+IN_HEAD = frozenset("title meta link base style script noscript template basefont bgsound noframes".split())
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 # Lists, quotations and tables are indented or set in columns this deep inside each other; in
@@ -69,7 +71,7 @@ class TreeBuilder(HTMLParser):
             del self.open[place:]
 
     def handle_starttag(self, tag, attrs):
-        if tag == "body":
+        if tag == "body" or self.open[-1].tag == "head" and tag not in IN_HEAD:
             self._end({"head"}, set())
         if tag in SPACED or tag in ("div", "li", "dl"):
             self._end({"p"}, {"td", "th", "li", "table", "button"})
@@ -88,6 +90,8 @@ class TreeBuilder(HTMLParser):
         self._end({tag}, {"td", "th", "table"} - {tag} if tag not in ("tr", "thead", "tbody", "tfoot", "table") else set())
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and SPACE.sub("", data):
+            self._end({"head"}, set())
         self.open[-1].children.append(data)
 
 

@@ -29,6 +29,12 @@ def test_preformatted_text_keeps_its_spaces():
     assert visible_text("<p>x</p><pre>a  b\n  c</pre>") == "x\n\na  b\n  c"
 
 
+def test_head_ends_without_its_end_tag():
+    assert visible_text("<head><title>T</title><p>Hello") == "Hello"
+    assert visible_text("<html><head><meta charset=x><script>no()</script>\n Hello <b>you</b>") == "Hello you"
+    assert visible_text("<head><noscript><img src=x>no</noscript><link rel=x><style>no</style></head>Hello") == "Hello"
+
+
 def test_hidden_parts_stay_hidden_at_any_depth():
     hidden = "<script>no()</script><style>no</style><div hidden>no<div>no</div></div>"
     for depth in (149, 150, 5000):
