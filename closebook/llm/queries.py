@@ -11,9 +11,12 @@ from closebook.llm.html_text import page_text
 from closebook.llm.language_id import identify, learn_profiles
 from closebook.llm.license_scan import scan_licenses
 from closebook.llm.mixing import mix_sources
+from closebook.llm.repeated_runs import repeated_runs
 from closebook.llm.resharding import rebalance
 from closebook.llm.secret_scan import KINDS, scan_secrets
 from closebook.llm.simhash import near_duplicate_groups
+from closebook.llm.spelling import count_words, spelling_variants
+from closebook.llm.toxicity import labelled_sample, learn_toxicity, toxicity
 from closebook.llm.url_filter import judge_urls, rule_table
 
 # Verdict, host with its subdomains, and beginning of the path.
@@ -107,3 +110,34 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     codes = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
     return nearest_codes(codes, codes.where(F.col("id") % 100 == 0), NEIGHBOURS).select(
         F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "distance")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document, the one that repeats most often, and what is left without repetitions."""
+    found = docs.select("doc_id", repeated_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+    def more(best: Column, run: Column) -> Column:
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    none = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("most", F.aggregate("runs", none, more)).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.*",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones outside the held-out fifth."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, folder, "labels").select("doc_id", "toxic")
+    model = learn_toxicity(labelled_sample(docs, labels.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """Every word of seven letters or more that occurs twice, with the frequent word it probably stands for."""
+    return spelling_variants(count_words(docs))
