@@ -30,9 +30,11 @@ from pyspark.sql import functions as F
 
 from closebook.llm.decontamination import words_of
 
-FEATURE_BITS = 22
+FEATURE_BITS = 20
 SAMPLE = 20_000
 PASSES = 4
+# Texts whose features are found together, in bytes; a longer text stands alone.
+PART_BYTES = 1 << 20
 # Learning rate, its damping, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 1.0
 
@@ -48,6 +50,20 @@ class ToxicityModel:
     bias: float
 
 
+def in_parts(texts: pa.Array) -> Iterator[list[bytes | None]]:
+    """The texts in lists of bounded size."""
+    part, size = [], 0
+    for value in texts:
+        text = value.as_py()
+        if part and size + len(text or b"") > PART_BYTES:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text or b"")
+    if part:
+        yield part
+
+
 def features(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed features of many texts, as text number and place, as often as they occur."""
     split = [words_of(text) for text in texts]
@@ -103,10 +119,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
 
 def _text_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        owner, place = once(*features(batch.column(0).to_pylist()))
-        ends = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-        places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place, pa.int32()))
-        yield pa.RecordBatch.from_arrays([places, batch.column(1)], ["places", "toxic"])
+        done = 0
+        for texts in in_parts(batch.column(0)):
+            owner, place = once(*features(texts))
+            ends = np.searchsorted(owner, np.arange(len(texts) + 1))
+            places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place, pa.int32()))
+            yield pa.RecordBatch.from_arrays([places, batch.column(1)[done:done + len(texts)]], ["places", "toxic"])
+            done += len(texts)
 
 
 def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +161,13 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         weights = np.zeros(1 << FEATURE_BITS)
         weights[model.places] = model.weights
-        owner, place = features(texts.to_pylist())
-        counted = weights[place] != 0
-        owner, place = once(owner[counted], place[counted])
-        odds = np.bincount(owner, weights[place], len(texts)) + model.bias
-        return pa.array(1 / (1 + np.exp(-np.clip(odds, -700, 700))))
+        odds = [np.empty(0)]
+        for part in in_parts(texts):
+            owner, place = features(part)
+            counted = weights[place] != 0
+            owner, place = once(owner[counted], place[counted])
+            odds.append(np.bincount(owner, weights[place], len(part)) + model.bias)
+        with np.errstate(over="ignore"):
+            return pa.array(1 / (1 + np.exp(-np.concatenate(odds))))
 
     return score(text.cast("binary"))

@@ -29,7 +29,7 @@ def test_learned_words_decide(spark):
     model = learn_toxicity(labelled_sample(docs, labels))
     again = learn_toxicity(labelled_sample(docs.repartition(7), labels.repartition(3)))
     assert model.bias == again.bias and model.weights.tolist() == again.weights.tolist()
-    asked = documents(spark, ODD_TEXTS + [prose(500, 20) + " VILLAIN! " + prose(501, 20)])
+    asked = documents(spark, ODD_TEXTS + [prose(500, 20) + " YOU villain! " + prose(501, 20)])
     scores = [r[0] for r in asked.orderBy("doc_id").select(toxicity(F.col("text"), model)).collect()]
     assert scores[0] == scores[1] == scores[2] == scores[3] < 0.5
     assert scores[5] == scores[6] and max(scores[:-1]) < 0.5 < scores[-1] <= 1
