@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.decontamination import words_of
 
-FEATURE_BITS = 20
+FEATURE_BITS = 22
 SAMPLE = 20_000
 PASSES = 4
 # Texts whose features are found together, in bytes; a longer text stands alone.
@@ -159,7 +159,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Score of a text column from 0 to 1; from 0.5 on a text is more likely toxic than not."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        weights = np.zeros(1 << FEATURE_BITS)
+        weights = np.zeros(1 << FEATURE_BITS, np.float32)
         weights[model.places] = model.weights
         odds = [np.empty(0)]
         for part in in_parts(texts):
