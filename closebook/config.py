@@ -29,6 +29,8 @@ class ReviewConfig:
     # Calendar year covered by the budget and the forecast.
     plan_year: int = 2026
 
+    # First month of the actuals.
+    history_start: dt.date = dt.date(2023, 1, 1)
     # First month of the payroll and workforce reports.
     payroll_start: dt.date = dt.date(2023, 1, 1)
 

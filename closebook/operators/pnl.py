@@ -464,3 +464,38 @@ def opex_run_rate(detail: DataFrame, cfg: ReviewConfig = DEFAULT_CONFIG) -> Data
         money(F.col("budget_closed") / F.lit(closed_months)).alias("budget_closed_run_rate_usd"),
         money(open_rate).alias("budget_open_run_rate_usd"),
         money(open_rate - actual_rate).alias("run_rate_gap_usd"))
+
+
+def gross_margin_bridge(tables, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each month's change in gross margin against the prior year, split into effects that add up to it.
+
+    Mix values the shift between subscription and services at last year's
+    margins. Hosting and utilization value their own change at this year's
+    mix, and what they leave of each stream's change is its other effect.
+    """
+    line, account = F.col("pnl_line"), F.col("account_id")
+    sums = {"S": line == SUBSCRIPTION_REVENUE, "V": line == SERVICES_REVENUE, "C": line == COST_OF_SUBSCRIPTION,
+            "D": line == COST_OF_SERVICES, "H": account.isin(*cfg.hosting_cost_accounts),
+            "L": account.isin(*cfg.services_payroll_accounts)}
+    actuals = (scenario_pnl_detail(tables, cfg, (cfg.actual_label,)).groupBy("month_start")
+               .agg(*[sum_where(rows, "amount_usd").cast("double").alias(name) for name, rows in sums.items()]))
+    hours = tables["fact_utilization_monthly"].groupBy("month_start").agg(
+        F.try_divide(F.sum("billable_hours").cast("double"), F.sum("available_hours").cast("double")).alias("U"))
+    c, share = F.col, F.try_divide
+    months = actuals.join(hours, "month_start", "left").select(
+        "month_start", "L", "V", "U", share(c("H"), c("S")).alias("h"), (1 - share(c("C"), c("S"))).alias("a"),
+        (1 - share(c("D"), c("V"))).alias("b"), share(c("V"), c("S") + c("V")).alias("w"),
+        (1 - share(c("C") + c("D"), c("S") + c("V"))).alias("margin"))
+    before = months.select(F.add_months("month_start", 12).alias("month_start"),
+                           *[c(name).alias(f"{name}0") for name in months.columns[1:]])
+    hosting = (1 - c("w")) * (c("h0") - c("h"))
+    utilization = c("w") * share(c("L0"), c("V0")) * (1 - share(c("U0"), c("U")))
+    columns = {
+        "gross_margin_pct": c("margin"), "prior_margin_pct": c("margin0"), "change_pct": c("margin") - c("margin0"),
+        "mix_effect": (c("w") - c("w0")) * (c("b0") - c("a0")),
+        "hosting_effect": hosting,
+        "other_subscription_effect": (1 - c("w")) * (c("a") - c("a0")) - hosting,
+        "utilization_effect": utilization,
+        "other_services_effect": c("w") * (c("b") - c("b0")) - utilization}
+    return months.join(before, "month_start").select(
+        "month_start", *[F.round(value, 6).alias(name) for name, value in columns.items()])

@@ -377,3 +377,28 @@ def revenue_change_bridge(customer_revenue: DataFrame, cfg: ReviewConfig = DEFAU
             .agg(F.count(F.lit(1)).alias("customer_count"), money(F.sum(prior)).alias(f"h1_{cfg.prior_year}_revenue_usd"),
                  money(F.sum(current)).alias(f"h1_{cfg.plan_year}_revenue_usd"),
                  money(F.sum(current - prior)).alias("change_usd")))
+
+
+def customer_survival(customer: DataFrame, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Share of customers still active by months since contract start, per segment.
+
+    Customers who are still there count as at risk up to their own age and
+    never as lost (the product-limit estimate). Customers are counted by age
+    first, so each segment is one short series.
+    """
+    closing = date_lit(cfg.closing_month)
+    lost = F.coalesce(F.col("churn_month") <= closing, F.lit(False))
+    end = F.when(lost, F.col("churn_month")).otherwise(closing)
+    age = 12 * (F.year(end) - F.year("contract_start_month")) + F.month(end) - F.month("contract_start_month")
+    ages = (customer.select("segment", age.cast("int").alias("age_months"), lost.alias("lost"),
+                            (end >= F.col("contract_start_month")).alias("valid")).where("valid")
+            .groupBy("segment", "age_months").agg(F.count(F.lit(1)).alias("left"), F.count_if("lost").alias("churned")))
+    every_age = ages.groupBy("segment").agg(F.max("age_months").alias("longest")).select(
+        "segment", F.explode(F.sequence(F.lit(0), F.col("longest"))).alias("age_months"))
+    onward = Window.partitionBy("segment").orderBy(F.desc("age_months"))
+    so_far = Window.partitionBy("segment").orderBy("age_months")
+    table = every_age.join(ages, ["segment", "age_months"], "left").fillna(0, ["left", "churned"]).select(
+        "segment", "age_months", F.sum("left").over(onward).alias("at_risk"), "churned")
+    stayed = F.collect_list(1 - F.col("churned") / F.col("at_risk")).over(so_far)
+    return table.select("segment", "age_months", "at_risk", "churned",
+                        F.aggregate(stayed, F.lit(1.0), lambda share, month: share * month).alias("survival_rate"))

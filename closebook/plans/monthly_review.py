@@ -16,12 +16,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
-from closebook.operators import (audit, controls, ledger_reports, planning, pnl, quarantine, receivables,
-                                 revenue, services, validation, workforce)
-from closebook.sources import extracts, views
+from closebook.operators import (audit, controls, double_payments, drilldown, forecasting, id_suggestions,
+                                 ledger_reports, planning, pnl, projects, quarantine, receivables, reconciliation,
+                                 restatement, revenue, services, validation, workforce)
+from closebook.sources import extracts, value_profile, views
 from closebook.sources.file_schemas import check_every_file
 from closebook.sources.loader import FinanceTables, table_path
 from closebook.sources.workspace import stream_checkpoint, work_folder
+from closebook.streaming import customer_status as status_stream
 from closebook.streaming import ledger as ledger_stream
 from closebook.streaming import period_publish
 
@@ -551,3 +553,76 @@ def workforce_movements(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> Data
 def ledger_quarantine(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG, folder: str | None = None) -> DataFrame:
     """Write the usable and the quarantined ledger lines apart; the quarantined ones with their reasons."""
     return quarantine.write_ledger_parts(tables_at(spark, path), folder or work_folder(spark, "ledger_parts", path))
+
+
+# Explanations, forecasts and suspected errors ----------------------------------
+
+def variance_drilldown(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The few combinations of dimensions that explain the year-to-date budget gap."""
+    return drilldown.variance_drilldown(drilldown.variance_cells(tables_at(spark, path), cfg))
+
+
+def tie_out_breaks(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Customers, projects and regions behind every difference between ledger and sources, with the cause."""
+    return reconciliation.tie_out_breaks(tables_at(spark, path), cfg)
+
+
+def pnl_as_reported(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every closed month as each month-end report knew it, and its restatements."""
+    return restatement.pnl_as_reported(tables_at(spark, path), cfg)
+
+
+def gross_margin_bridge(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Gross margin against the prior year, split into mix, hosting, utilization and the rest."""
+    return pnl.gross_margin_bridge(tables_at(spark, path), cfg)
+
+
+def suspected_double_payments(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Supplier costs that were probably booked twice."""
+    return double_payments.suspected_double_payments(tables_at(spark, path)["fact_gl_actuals"])
+
+
+def unresolved_id_suggestions(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ids that their dimension lacks, with the id each was probably meant to be."""
+    return id_suggestions.unresolved_id_suggestions(tables_at(spark, path))
+
+
+def revenue_forecast_backtest(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Revenue forecasts per line and region from every past cut-off, with their errors."""
+    return forecasting.revenue_forecast_backtest(tables_at(spark, path), cfg)
+
+
+def customer_survival(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Share of customers still active by months since contract start and segment."""
+    return revenue.customer_survival(tables_at(spark, path)["dim_customer"], cfg)
+
+
+def late_project_starts(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Services projects whose revenue began later than planned."""
+    return projects.late_project_starts(tables_at(spark, path), cfg)
+
+
+def unbilled_services_revenue(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Services revenue earned but not invoiced, or invoiced ahead, per project."""
+    return projects.unbilled_services_revenue(tables_at(spark, path))
+
+
+def project_target_margin_gap(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Project profit against the margin planned at signing, by billing rate and cost."""
+    return projects.project_target_margin_gap(tables_at(spark, path))
+
+
+def customer_status_stream(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG, folder: str | None = None) -> DataFrame:
+    """Stream the monthly balances; each customer's recurring revenue and latest movement afterwards."""
+    purpose = "customer_status"
+    checkpoint = f"{folder}/_checkpoint" if folder else stream_checkpoint(spark, purpose, path)
+    balances = f"{folder or work_folder(spark, purpose, path)}/balances"
+    status_stream.follow_balances(spark, table_path(path, "fact_subscription_mrr"), balances, checkpoint)
+    return status_stream.customer_status(status_stream.current_balances(spark, balances), cfg)
+
+
+def source_profile_incremental(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG, folder: str | None = None) -> DataFrame:
+    """Profile newly delivered source files; the profile of every column over all files afterwards."""
+    folder = folder or work_folder(spark, "value_profile", path)
+    value_profile.update_profile(spark, path, folder)
+    return value_profile.read_profile(spark, folder)
