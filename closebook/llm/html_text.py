@@ -5,7 +5,8 @@ is skipped; the rest is set as lines: paragraphs apart by an empty line,
 list items behind their marker, table cells in aligned columns.
 
 A missing or empty page gives an empty text. Broken markup never fails: an
-end tag without its element is ignored, and open elements end with the page.
+end tag without its element is ignored, unknown declarations are comments, and
+open elements end with the page.
 """
 
 from __future__ import annotations
@@ -39,8 +40,15 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 # Lists, quotations and tables are indented or set in columns this deep inside each other; in
 # deeper ones every item and cell is a line of its own, so that indents do not outgrow the text.
 LEVELS = 150
-# Cells are padded up to this width, so that one wide cell does not widen every row.
-CELL_WIDTH = 40
+# Columns get at most this wide, so that one long cell does not widen every row. What stands
+# to the right of a longer cell goes to the next line, in its own column.
+COLUMN_WIDTH = 200
+# The largest spans that HTML knows.
+MOST_ACROSS, MOST_DOWN = 1000, 65534
+# No tag inside these ends an element around them.
+SEALED = frozenset("template noscript object".split())
+# Elements of drawings and formulas, which may close themselves.
+FOREIGN = frozenset("svg math".split())
 
 
 class Element:
@@ -65,7 +73,7 @@ class TreeBuilder(HTMLParser):
 
     def _end(self, tags: set[str], holders: set[str]) -> None:
         place = self._innermost(tags)
-        if place > self._innermost(holders):
+        if place > self._innermost(holders | SEALED - tags):
             for element in self.open[place:]:
                 self.places[element.tag].pop()
             del self.open[place:]
@@ -85,9 +93,16 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN or self._innermost(FOREIGN):
+            self.handle_endtag(tag)
+
+    def parse_marked_section(self, i, report=1):
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
 
     def handle_endtag(self, tag):
-        self._end({tag}, {"td", "th", "table"} - {tag} if tag not in ("tr", "thead", "tbody", "tfoot", "table") else set())
+        anywhere = SEALED | {"tr", "thead", "tbody", "tfoot", "table"}
+        self._end({tag}, set() if tag in anywhere else {"td", "th", "table"} - {tag})
 
     def handle_data(self, data):
         if self.open[-1].tag == "head" and SPACE.sub("", data):
@@ -200,46 +215,55 @@ def _table(table: Element, level: int) -> list[str]:
                 outside.children.append(child)
 
     gather(table)
-    grid: list[list[list[str]]] = []
-    below: dict[int, int] = {}
-    for row in rows:
-        cells: list[list[str]] = []
-
-        def skip_spanned() -> None:
-            while below.get(len(cells), 0) > 0:
-                below[len(cells)] -= 1
-                cells.append([])
-
+    grid: list[list[tuple[int, list[str]]]] = []
+    widths: dict[int, int] = {}
+    # Cells that reach down: their first column, the column after them, and their last row.
+    below: dict[int, tuple[int, int]] = {}
+    for number, row in enumerate(rows):
+        cells: list[tuple[int, list[str]]] = []
+        column = 0
         for child in row.children:
             if isinstance(child, str):
-                if child.strip():
-                    cells.append([SPACE.sub(" ", child).strip()])
+                if not child.strip():
+                    continue
+                lines, across, down = [SPACE.sub(" ", child).strip()], 1, 1
+            elif child.hidden:
                 continue
-            if child.hidden:
-                continue
-            skip_spanned()
-            across, down = (_span(child, name) for name in ("colspan", "rowspan"))
-            for i in range(across):
-                if down > 1:
-                    below[len(cells)] = down - 1
-                cells.append(lay_out(child, level) if i == 0 else [])
-        skip_spanned()
+            else:
+                lines = lay_out(child, level)
+                across, down = _span(child, "colspan", MOST_ACROSS), _span(child, "rowspan", MOST_DOWN)
+            while below.get(column, (0, -1))[1] >= number:
+                column = below[column][0]
+            if down > 1:
+                below[column] = (column + across, number + down - 1)
+            own = max(map(len, lines), default=0) if across == 1 else 0
+            widths[column] = max(widths.get(column, 0), min(COLUMN_WIDTH, own))
+            cells.append((column, lines))
+            column += across
         grid.append(cells)
-    widths = [0] * max(map(len, grid), default=0)
-    for cells in grid:
-        for i, cell in enumerate(cells):
-            widths[i] = max(widths[i], min(CELL_WIDTH, max(map(len, cell), default=0)))
+    starts, start = {}, 0
+    for column in sorted(widths):
+        starts[column] = start
+        start += widths[column] + 2 if widths[column] else 0
     text = lay_out(outside, level)
     for cells in grid:
-        for k in range(max(map(len, cells), default=0)):
-            parts = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(cells, widths) if width]
-            text.append("  ".join(parts).rstrip())
+        for k in range(max((len(lines) for _, lines in cells), default=0)):
+            line = ""
+            for column, lines in cells:
+                if k < len(lines) and lines[k]:
+                    if line and len(line) + 2 > starts[column]:
+                        text.append(line)
+                        line = ""
+                    line = line.ljust(starts[column]) + lines[k]
+            text.append(line)
     return text
 
 
-def _span(cell: Element, name: str) -> int:
+def _span(cell: Element, name: str, most: int) -> int:
     value = (cell.attributes.get(name) or "").strip()
-    return min(max(int(value), 1), 100) if value.isdecimal() and len(value) < 6 else 1
+    if not (value.isascii() and value.isdecimal()):
+        return 1
+    return min(max(int(value[:5]), 1), most) if len(value) < 6 else most
 
 
 def visible_text(html: str | None) -> str:

@@ -16,6 +16,7 @@ was there to learn from. Very long texts are counted in pieces.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
-LETTERS = re.compile(r"[^\W\d_]+")
+# Signs such as fractions and circled numbers count as word characters, but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 PIECE = 1 << 20
 # Different n-grams that a task keeps per language before it passes its counts on.
 KEPT_GRAMS = 1 << 20

@@ -76,9 +76,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every document, by profiles of the documents outside the held-out third."""
+    """The language of every document, by profiles of the documents outside the held-out third.
+
+    A document without an id is not held out.
+    """
     docs = table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     found = identify(F.col("text"), learn_profiles(docs.where(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
@@ -131,7 +134,7 @@ def repetition_report(docs: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learned from the labelled ones outside the held-out fifth."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
     model = learn_toxicity(labelled_sample(docs, labels.where(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score")).withColumn(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from closebook.llm.html_text import page_text, visible_text
@@ -55,3 +57,39 @@ def test_broken_and_odd_pages(spark):
     found = {r["page_id"]: r["t"] for r in frame.select("page_id", page_text(F.col("html")).alias("t")).collect()}
     assert [found[i] for i in range(8)] == ["", "", "plain", "x", "ab", "core", "cell", "a < b & c"]
     assert len(found[9]) == 399_999
+
+
+def test_unknown_declarations_are_comments():
+    assert visible_text("a <![ x ]> b") == "a b"
+    assert visible_text("a <![if !IE]>b<![endif]> c <![CDATA[d]]>") == "a b c"
+    assert visible_text("a<![ never closed") == "a"
+
+
+def test_drawings_may_close_themselves():
+    assert visible_text("<svg/><p>after</p>") == "after"
+    assert visible_text("<p>a<svg><path/><g><rect/></g></svg>b</p>") == "ab"
+
+
+def test_nothing_leaves_a_template():
+    for tag in ("template", "noscript", "object"):
+        assert visible_text(f"<p>a<{tag}><p>secret</{tag}>b") == "ab"
+        assert visible_text(f"<ul><li>a<{tag}><li>secret</li></ul></{tag}>b</ul>") == "- ab"
+        assert visible_text(f"<table><tr><td>a<{tag}><td>secret<tr><td>secret</{tag}>b</table>") == "ab"
+
+
+def test_columns_keep_their_place_beside_long_cells():
+    rows = [("x" * 60, "1"), ("y", "2"), ("z " * 200, "3")]
+    lines = visible_text("<table>" + "".join(f"<tr><td>{a}<td>{b}" for a, b in rows) + "</table>").split("\n")
+    assert {line.index(n) for n in "123" for line in lines if n in line} == {202}
+    wide = "<table><tr><td colspan=999999999>all of it<tr><td rowspan=150>x<td>0" + "".join(f"<tr><td>{i}" for i in range(1, 151)) + "</table>"
+    lines = visible_text(wide).split("\n")
+    assert lines[0] == "all of it" and lines[1] == "x    0" and lines[150] == "     149" and lines[151] == "150"
+
+
+def test_random_markup_never_fails():
+    rng = random.Random(8)
+    tags = "p div ul li ol table tr td th svg math template noscript object head body title script pre br blockquote select option".split()
+    odd = ["<![", "<!", "<?", "]]>", "<!--", "-->", "&#x;", "&", "<", ">", "</", "<a b='", " colspan=9x", "<td rowspan=99999999 colspan=1000>", "\0"]
+    for _ in range(5000):
+        parts = [rng.choice([f"<{t}>", f"</{t}>", f"<{t}/>", "w ", rng.choice(odd)]) for t in rng.choices(tags, k=rng.randrange(40))]
+        assert isinstance(visible_text("".join(parts)), str)

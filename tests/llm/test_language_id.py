@@ -30,14 +30,14 @@ def test_pieces_do_not_change_the_counts(monkeypatch):
 
 
 def test_odd_texts(spark):
-    docs = documents(spark, ODD_TEXTS + ["12 345 !", "Ünï"]).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en"))
+    docs = documents(spark, ODD_TEXTS + ["12 345 !", "Ünï", "½ ② Ⅷ"]).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en"))
     profiles = learn_profiles(docs)
     assert list(profiles) == ["en"]
     found = {r["doc_id"]: r["x"] for r in docs.select("doc_id", identify(F.col("text"), profiles).alias("x")).collect()}
-    assert [i for i, x in found.items() if x["lang"] == "und"] == [0, 1, 2, 3, 9]
+    assert [i for i, x in found.items() if x["lang"] == "und"] == [0, 1, 2, 3, 9, 11]
     assert all(0 <= x["score"] <= 1 for x in found.values())
     kept = keep_identified(docs, docs)
-    assert kept.columns == docs.columns and kept.count() == len(found) - 5
+    assert kept.columns == docs.columns and kept.count() == len(found) - 6
     assert {r["x"]["lang"] for r in docs.select(identify(F.col("text"), {}).alias("x")).collect()} == {"und"}
     assert keep_identified(docs.where("false"), docs.where("false")).count() == 0
 
@@ -49,3 +49,24 @@ def test_texts_with_letters_stay_when_no_language_is_labelled(spark):
     for label in (None, "und"):
         unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))
         assert {r["doc_id"] for r in keep_identified(unlabelled, unlabelled).collect()} == expected
+
+
+def test_the_closest_profile_wins_by_direct_distance(spark):
+    texts = ["stone river lamp stones", "fluß stein lampe steine", "river stein lamp", "qqq", "steine und lampen"]
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") == 0, "en").when(F.col("doc_id") == 1, "de"))
+    profiles = learn_profiles(docs, size=20)
+
+    def order(text):
+        words, counts = f" {text} ", {}
+        for n in (1, 2, 3):
+            for gram in (words[i:i + n] for i in range(len(words) - n + 1)):
+                counts[gram] = counts.get(gram, 0) + 1
+        packed = {g: sum(ord(c) << 21 * (len(g) - 1 - i) for i, c in enumerate(g)) for g in counts}
+        return sorted(counts, key=lambda g: (-counts[g], packed[g]))[:20]
+
+    for row in docs.select("text", identify(F.col("text"), profiles, 20).alias("x")).collect():
+        own = order(row["text"])
+        distance = {lang: sum(abs(order(t).index(g) - i) if g in order(t) else 20 for i, g in enumerate(own))
+                    for lang, t in (("de", texts[1]), ("en", texts[0]))}
+        nearest = min(distance, key=lambda lang: (distance[lang], lang))
+        assert (row["x"]["lang"], row["x"]["score"]) == (nearest, 1 - distance[nearest] / (20 * len(own)))
