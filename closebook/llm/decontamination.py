@@ -5,11 +5,12 @@ but letters, digits and non-ASCII characters separates. Documents stream
 through a suffix automaton of the items, which always knows the longest run
 of words that any item contains; a run long enough is a leak.
 
-The automaton is built from the items and sent to the executors, so their
-words are counted first: a benchmark of more than ``PART_WORDS`` words is cut
-into parts of about that size, each with an automaton of its own. What they find
-in a text is joined before anything is judged or removed, so the result does
-not depend on the cut.
+A benchmark of more than ``PART_WORDS`` words is cut into parts of about that
+size. Each part's automaton is built by a task of its own and stored in the
+shared checkpoint folder, from where the executors fetch it as a file; no item
+is collected by the driver. A scanning task holds one automaton at a time. What
+the parts find in a text is joined before anything is judged or removed, so
+the result does not depend on the cut.
 
 A missing text has no words and is clean. Items without words match nothing.
 Documents are judged row by row, so repeated rows get the same result.
@@ -17,13 +18,21 @@ Documents are judged row by row, so repeated rows get the same result.
 
 from __future__ import annotations
 
+import pickle
 import re
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase
+from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.lineage import checkpoint_dir
 from closebook.llm.suffix_automaton import WindowAutomaton
 
 WINDOW = 10
@@ -32,106 +41,138 @@ PART_WORDS = 1_000_000
 NORMAL = bytes(ord(" ") if c < 128 and not chr(c).isalnum() else c for c in range(256)).translate(
     bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode()))
 
-HITS = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
+# Texts that a task takes apart into words together; a longer text stands alone.
+SLICE_BYTES = 1 << 23
+
+HITS = "struct<n_words:bigint,n_hit:bigint,items:array<string>>"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(NORMAL).split()
 
 
-def automata(benchmark: DataFrame, item: str = "item_id", text: str = "text",
-             window: int = WINDOW) -> list[WindowAutomaton]:
-    """One automaton per part of the benchmark, in most cases one."""
+def benchmark_parts(benchmark: DataFrame, item: str = "item_id", text: str = "text", window: int = WINDOW) -> list[str]:
+    """Build the automaton of every part of the benchmark; the names of the files that hold them."""
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col(item).cast("string").alias("name"), F.col(text).cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A word and its separator take two bytes at least; six are usual.
-    parts = 1 + size // (6 * PART_WORDS)
-    part = F.pmod(F.xxhash64("name", "text"), F.lit(parts))
-    return [WindowAutomaton(((r["name"], words_of(r["text"])) for r in items.where(part == i).toLocalIterator()), window)
-            for i in range(parts)]
+    part = F.pmod(F.xxhash64("name", "text"), F.lit(1 + size // (6 * PART_WORDS))).alias("part")
+
+    def build(own: pa.Table) -> pa.Table:
+        texts = zip(own["name"].to_pylist(), own["text"].to_pylist())
+        automaton = WindowAutomaton(((name, words_of(text)) for name, text in texts), window)
+        return pa.table({"automaton": pa.array([pickle.dumps(automaton)], pa.binary())})
+
+    folder = f"{checkpoint_dir(spark)}/tables/{uuid4().hex}"
+    (items.select("*", part).groupBy("part").applyInArrow(build, "automaton binary")
+     .write.option("maxRecordsPerFile", 1).parquet(folder))
+    files = [row["file"] for row in spark.read.schema("automaton binary").parquet(folder)
+             .select(F.input_file_name().alias("file")).distinct().collect()]
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return sorted(file.rsplit("/", 1)[1] for file in files)
+
+
+@lru_cache(maxsize=1)
+def _automaton(name: str) -> WindowAutomaton:
+    return pickle.loads(pq.read_table(SparkFiles.get(name))["automaton"][0].as_py())
+
+
+def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order and apart."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if found and start <= found[-1][1]:
+            start, end = found[-1][0], max(end, found.pop()[1])
+        found.append((start, end))
+    return found
+
+
+def find_leaks(texts: list[list[bytes]], parts: list[str]) -> list[tuple[list[tuple[int, int]], set]]:
+    """For each text, given as words, its spans of leaked words and the items they come from."""
+    spans: list[list[tuple[int, int]]] = [[] for _ in texts]
+    names: list[set] = [set() for _ in texts]
+    for part in parts:
+        automaton = _automaton(part)
+        for i, words in enumerate(texts):
+            found, items = automaton.hits(words)
+            spans[i] += found
+            names[i] |= items
+    return [(joined(own), items) for own, items in zip(spans, names)]
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices whose words fit in memory together."""
+    start = size = 0
+    for i, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+        if i > start and size + length > SLICE_BYTES:
+            yield texts[start:i]
+            start, size = i, 0
+        size += length
+    if len(texts):
+        yield texts[start:]
 
 
-def find_leaks(text: Column, automaton: WindowAutomaton) -> Column:
-    """Words, spans of leaked words and the items they come from, for a text column."""
+def scan_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
+               window: int = WINDOW) -> DataFrame:
+    """One row per row of ``docs``: the row itself as ``row``, ``n_words``, ``n_hit`` and ``items``."""
+    parts = benchmark_parts(benchmark, item, text, window)
+
     @F.arrow_udf(HITS)
     def leaks(texts: pa.Array) -> pa.Array:
         rows = []
-        for value in texts:
-            words = words_of(value.as_py())
-            spans, names = automaton.hits(words)
-            rows.append({"n_words": len(words), "spans": [{"start": a, "end": b} for a, b in spans],
-                         "items": sorted(n for n in names if n is not None)})
-        return pa.array(rows, pa.struct([
-            ("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-            ("items", pa.list_(pa.string()))]))
-
-    return leaks(text.cast("binary"))
-
+        for own in _slices(texts):
+            words = [words_of(value) for value in own.to_pylist()]
+            rows += [{"n_words": len(w), "n_hit": sum(b - a for a, b in spans), "items": sorted(n for n in names if n is not None)}
+                     for w, (spans, names) in zip(words, find_leaks(words, parts))]
+        return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))]))
 
-def covered_words(spans: Column) -> Column:
-    """Words inside any of the spans, which may overlap when they come from several parts."""
-    def extend(done: Column, span: Column) -> Column:
-        return F.struct((done["words"] + F.greatest(span["end"] - F.greatest(span["start"], done["end"]), F.lit(0)))
-                        .cast("bigint").alias("words"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("words"), F.lit(0).alias("end"))
-    return F.aggregate(F.array_sort(spans), start, extend, lambda done: done["words"])
-
-
-def scan_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
-               window: int = WINDOW) -> DataFrame:
-    """One row per row of ``docs``: the row itself as ``row``, ``n_words``, ``n_hit`` and ``items``."""
-    found = docs.select(F.struct("*").alias("row"), *[
-        find_leaks(F.col(text), automaton).alias(f"part{i}")
-        for i, automaton in enumerate(automata(benchmark, item, text, window))])
-    parts = [c for c in found.columns if c != "row"]
-    return found.select(
-        "row", F.col("part0.n_words").alias("n_words"),
-        covered_words(F.flatten(F.array(*[f"{p}.spans" for p in parts]))).alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[f"{p}.items" for p in parts])))).alias("items"))
+    return docs.select(F.struct("*").alias("row"), leaks(F.col(text).cast("binary")).alias("found")).select("row", "found.*")
 
 
-def joined_spans(words: list[bytes], parts: list[WindowAutomaton]) -> list[tuple[int, int]]:
-    """Spans of leaked words by all parts of the benchmark, in order and apart."""
-    spans: list[tuple[int, int]] = []
-    for start, end in sorted(span for part in parts for span in part.hits(words)[0]):
-        if spans and start <= spans[-1][1]:
-            start, end = spans[-1][0], max(end, spans.pop()[1])
-        spans.append((start, end))
-    return spans
+def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(NORMAL))]
+    kept, last = [], 0
+    for a, b in spans:
+        kept.append(text[last:places[a][0]])
+        last = places[b - 1][1]
+    return b"".join(kept + [text[last:]])
 
 
-def without_leaks(text: bytes, parts: list[WindowAutomaton], most_share: float) -> bytes | None:
-    """``text`` without its leaked passages, or None if more than ``most_share`` of its words are leaked.
+def without_leaks(texts: list[bytes], parts: list[str], most_share: float) -> list[bytes | None]:
+    """``texts`` without their leaked passages, None where more than ``most_share`` of the words are leaked.
 
     What stands around a cut may form a new passage, of any part of the
-    benchmark, so the text is read again until it is clean.
+    benchmark, so a text that was cut is read again until it is clean.
     """
-    while True:
-        words = words_of(text)
-        spans = joined_spans(words, parts)
-        if not spans:
-            return text
-        if sum(b - a for a, b in spans) > most_share * len(words):
-            return None
-        places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(NORMAL))]
-        kept, last = [], 0
-        for a, b in spans:
-            kept.append(text[last:places[a][0]])
-            last = places[b - 1][1]
-        text = b"".join(kept + [text[last:]])
-
-
-def _cleaned(text: Column, parts: list[WindowAutomaton], most_share: float) -> Column:
+    cleaned: list[bytes | None] = list(texts)
+    waiting = list(range(len(texts)))
+    while waiting:
+        words = [words_of(cleaned[i]) for i in waiting]
+        changed = []
+        for i, own, (spans, _) in zip(waiting, words, find_leaks(words, parts)):
+            if not spans:
+                continue
+            if sum(b - a for a, b in spans) > most_share * len(own):
+                cleaned[i] = None
+            else:
+                cleaned[i] = _cut(cleaned[i], spans)
+                changed.append(i)
+        waiting = changed
+    return cleaned
+
+
+def _cleaned(text: Column, parts: list[str], most_share: float) -> Column:
     """``struct<dropped, text>``; ``text`` is null unless something was cut out of it."""
     @F.arrow_udf("struct<dropped:boolean,text:string>")
     def clean(texts: pa.Array) -> pa.Array:
         dropped, changed = [], []
-        for value in texts:
-            before = value.as_py() or b""
+        for own in _slices(texts):
+            before = [value or b"" for value in own.to_pylist()]
             after = without_leaks(before, parts, most_share)
-            dropped.append(after is None)
-            changed.append(None if after is None or after == before else after)
+            dropped += [text is None for text in after]
+            changed += [None if new is None or new == old else new for old, new in zip(before, after)]
         return pa.StructArray.from_arrays(
             [pa.array(dropped, pa.bool_()), pa.array(changed, pa.binary()).cast(pa.string())], ["dropped", "text"])
 
@@ -153,6 +194,6 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", leng
             return before
         return F.coalesce(after if name == text else F.length(after).cast(docs.schema[name].dataType), before)
 
-    clean = _cleaned(F.col(text), automata(benchmark, item, text, window), most_share)
+    clean = _cleaned(F.col(text), benchmark_parts(benchmark, item, text, window), most_share)
     return (docs.select(F.struct("*").alias("row"), clean.alias("clean"))
             .where("not clean.dropped").select(*[column(c).alias(c) for c in docs.columns]))
