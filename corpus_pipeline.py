@@ -4,7 +4,8 @@ Each stage takes (spark, documents, data folder) and returns the documents
 that go on, with the columns of the table ``documents``; the last one adds
 the shard and the place in it. ``run`` writes every stage's result to the
 shared checkpoint folder before the next one reads it, so a lost executor
-costs one stage's task and not the stages before.
+costs one stage's task and not the stages before. A stage's input is deleted
+once its result is stored; the last result stays for the returned rows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from closebook.llm.language_id import keep_identified
 from closebook.llm.mixing import mix_sources, mixed_documents
 from closebook.llm.resharding import place_in_shards
 from closebook.llm.simhash import drop_near_duplicates
-from closebook.llm.storage import stored
+from closebook.llm.storage import StoredTable
 
 SHARDS = 8
 
@@ -56,7 +57,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder))
+        table = StoredTable(stage(spark, docs, folder))
+        if before:
+            before.delete()
+        docs, before = table.rows, table
     return STAGES[-1][1](spark, docs, folder)
