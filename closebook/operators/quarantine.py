@@ -34,7 +34,8 @@ def write_ledger_parts(tables, folder: str) -> DataFrame:
     """
     check_replaceable(folder)
     split = split_ledger(tables)
-    split.write.mode("overwrite").partitionBy("status").parquet(folder)
+    (split.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("status").parquet(folder))
     written = tables.spark.read.schema(split.schema).parquet(folder)
     return written.where(F.col("status") == QUARANTINED).select(
         "gl_line_id", "month_start", "account_id", "department_id", "region_id", "amount_usd", "reasons")

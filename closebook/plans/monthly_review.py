@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.config import DEFAULT_CONFIG, ReviewConfig
 from closebook.operators import (audit, controls, double_payments, drilldown, forecasting, id_suggestions,
@@ -449,7 +450,8 @@ def streaming_monthly_actuals(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
                               folder: str | None = None) -> DataFrame:
     """Actual totals per period and account kept by the ledger stream."""
     folder = _run_ledger_stream(spark, path, folder, "monthly_actuals_stream")
-    return ledger_stream.read_monthly_actuals(spark, f"{folder}/monthly_actuals")
+    totals = ledger_stream.read_monthly_actuals(spark, f"{folder}/monthly_actuals")
+    return totals.withColumn("last_loaded_at", F.col("last_loaded_at").cast("timestamp"))
 
 
 def close_month_publish(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
@@ -457,7 +459,8 @@ def close_month_publish(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
     """Publish the closing month's ledger lines into the actuals table; that period afterwards."""
     actuals_table = actuals_table or work_folder(spark, "actuals", path)
     gl = tables_at(spark, path)["fact_gl_actuals"]
-    return period_publish.publish_period(spark, gl, actuals_table, cfg.closing_month)
+    published = period_publish.publish_period(spark, gl, actuals_table, cfg.closing_month)
+    return published.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
 
 
 # Further analyses of the domain ----------------------------------------------

@@ -88,3 +88,25 @@ def test_stream_and_publish_equal_the_batch_ledger_on_odd_tables(spark, data_roo
     period = batch.where(F.col("month_start") == F.lit(DEFAULT_CONFIG.closing_month))
     assert _rows(published) == _rows(period)
     assert _rows(monthly_review.close_month_publish(spark, odd, actuals_table=table)) == _rows(period)
+
+
+def test_published_loads_are_timestamps(spark, data_root, scratch_dir):
+    from closebook.plans import monthly_review
+
+    folder = os.path.join(data_root, "sf0.001")
+    totals = monthly_review.streaming_monthly_actuals(spark, folder, folder=os.path.join(scratch_dir, "stream"))
+    assert totals.schema["last_loaded_at"].dataType.simpleString() == "timestamp"
+    published = monthly_review.close_month_publish(spark, folder, actuals_table=os.path.join(scratch_dir, "actuals"))
+    assert published.schema["loaded_at"].dataType.simpleString() == "timestamp"
+
+
+def test_quarantine_reruns_under_dynamic_overwrite(spark, data_root, scratch_dir):
+    from closebook.plans import monthly_review
+
+    folder, parts = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "parts")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        first = _rows(monthly_review.ledger_quarantine(spark, folder, folder=parts))
+        assert first and _rows(monthly_review.ledger_quarantine(spark, folder, folder=parts)) == first
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
