@@ -7,8 +7,9 @@ that name the same start are one candidate. A candidate is confirmed by the
 other rare words at their relative places and by the mandatory key phrases.
 
 The scan is one pass of column expressions: no shuffle, and rows are judged
-by themselves, so repeated rows get the same result. A missing or empty text
-has no words, no labels and the score 0.
+by themselves, so repeated rows get the same result. Texts are read whole,
+however long. A missing or empty text has no words, no labels and the score 0;
+an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.expressions import WORD_SEPARATORS, constant, let
-from closebook.llm.license_templates import NOTICES, PHRASES, Template
+from closebook.llm.license_templates import NOTICES, PHRASES, TAGS, Template
 
 # Indexed words per notice, and the share of them that must stand at their places.
 RARE_WORDS = 5
@@ -48,15 +49,14 @@ def rare_words(templates: tuple[Template, ...], exact: int) -> list[list[tuple[s
     return [[(w, i) for i, w in places[:1 if k < exact else RARE_WORDS]] for k, places in enumerate(ranked)]
 
 
-def find_templates(words: Column, phrases: tuple[Template, ...] = PHRASES,
-                   notices: tuple[Template, ...] = NOTICES) -> Column:
+def find_templates(words: Column, exact_texts: tuple[Template, ...], notices: tuple[Template, ...]) -> Column:
     """Every confirmed place of a template in an array of lower-case words.
 
-    ``template`` counts through the phrases, then the notices; ``agreement``
-    is the share of indexed words at their places (1 for a phrase).
+    ``template`` counts through the exact texts, then the notices; ``agreement``
+    is the share of indexed words at their places (1 for an exact text).
     """
-    templates = phrases + notices
-    index = rare_words(templates, len(phrases))
+    templates = exact_texts + notices
+    index = rare_words(templates, len(exact_texts))
     postings: dict[str, list[tuple[int, int]]] = {}
     for t, places in enumerate(index):
         for word, offset in places:
@@ -83,7 +83,7 @@ def find_templates(words: Column, phrases: tuple[Template, ...] = PHRASES,
         in_place = F.size(F.filter(rare[c["template"]], lambda r: F.coalesce(
             F.get(words, c["start"] + r["offset"]) == r["word"], F.lit(False))))
         share = in_place / F.size(rare[c["template"]])
-        return (F.when(c["template"] < len(phrases),
+        return (F.when(c["template"] < len(exact_texts),
                        F.when((c["start"] >= 0) & (exact == texts[c["template"]]), 1.0).otherwise(0.0))
                 .when(share < AGREEMENT, 0.0)
                 .when(let(nearby, lambda near: F.forall(keys[c["template"]], lambda k: F.contains(near, k))), share)
@@ -96,20 +96,20 @@ def find_templates(words: Column, phrases: tuple[Template, ...] = PHRASES,
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", phrases: tuple[Template, ...] = PHRASES,
-                  notices: tuple[Template, ...] = NOTICES) -> DataFrame:
+                  tags: tuple[Template, ...] = TAGS, notices: tuple[Template, ...] = NOTICES) -> DataFrame:
     """One row per row of ``docs``: the row itself as ``row``, its word count and what was found.
 
     ``phrase_starts`` has the word place of every phrase, ``phrase_labels``
     and ``labels`` the distinct labels of phrases and of everything found,
     ``score`` the best agreement.
     """
-    labels = F.array(*[F.lit(t.label) for t in phrases + notices])
+    labels = F.array(*[F.lit(t.label) for t in phrases + tags + notices])
     # Two letters outside ASCII have lower-case forms inside it; they must not become part of a phrase.
     plain = F.replace(F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("K"), F.lit("ĸ")),
                       F.lit("İ"), F.lit("ı"))
     words = F.array_remove(F.split(F.lower(plain), WORD_SEPARATORS), "")
     found = (docs.select(F.struct("*").alias("row"), words.alias("words"))
-             .select("row", F.size("words").alias("n_words"), find_templates(F.col("words"), phrases, notices)
+             .select("row", F.size("words").alias("n_words"), find_templates(F.col("words"), phrases + tags, notices)
                      .alias("places")))
     named = F.filter("places", lambda p: p["template"] < len(phrases))
 

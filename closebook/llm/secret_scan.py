@@ -15,7 +15,8 @@ whole corpus are reported from the ratio at which, among those reported, the
 expected share of ordinary writing stays under the limit (the e-value form
 of Benjamini-Hochberg, valid for tokens that depend on each other).
 
-Missing and empty texts hold no secrets. Repeated rows are judged alike.
+Missing and empty texts hold no secrets, and an empty table gives no rows.
+Texts are read whole, however long. Repeated rows are judged alike.
 """
 
 from __future__ import annotations
@@ -120,8 +121,9 @@ def _is_uncorrelated(places: Column, n: Column) -> Column:
 def key_evidence(token: Column) -> Column:
     """Whole bits of evidence that ``token`` is a random key rather than writing, 0 to MOST_BITS.
 
-    The encoding is the narrowest alphabet that has every character. A token
-    of no encoding, or one that fails a randomness test, has 0.
+    The encoding is the narrowest alphabet that has every character. Since it
+    is chosen by the token itself, the evidence is divided by the number of
+    encodings. A token of no encoding, or one that fails a randomness test, has 0.
     """
     encodings = constant([{
         "alphabet": alphabet, "symbols": list(alphabet), "size": len(alphabet),
@@ -141,7 +143,7 @@ def key_evidence(token: Column) -> Column:
 
     encoding = reduce(lambda rest, i: F.when(token.rlike(f"^{ENCODINGS[i][0]}$"), F.lit(i)).otherwise(rest),
                       reversed(range(len(ENCODINGS))), F.lit(None).cast("int"))
-    bits = F.coalesce(let(F.get(encodings, encoding), evidence), F.lit(0.0))
+    bits = F.coalesce(let(F.get(encodings, encoding), evidence), F.lit(0.0)) - math.log2(len(ENCODINGS))
     return F.least(F.greatest(F.floor(bits), F.lit(0)), F.lit(MOST_BITS)).cast("int")
 
 
