@@ -16,7 +16,6 @@ was there to learn from. Very long texts are counted in pieces.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +25,7 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
-# Signs such as fractions and circled numbers count as word characters, but are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+WORDS = re.compile(r"[^\W\d_]+")
 PIECE = 1 << 20
 # Different n-grams that a task keeps per language before it passes its counts on.
 KEPT_GRAMS = 1 << 20
@@ -43,9 +40,17 @@ def _added(parts: list[Counts]) -> Counts:
     return grams, np.bincount(place, np.concatenate([c for _, c in parts]), len(grams)).astype(np.int64)
 
 
+def letter_runs(text: str | None) -> list[str]:
+    """Runs of letters; signs such as fractions and circled numbers are none, though words may hold them."""
+    words = WORDS.findall(text or "")
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 def count_grams(text: str | None) -> Counts | None:
     """N-grams of a text as packed code points, with their counts; None without a letter."""
-    words = " ".join(LETTERS.findall((text or "").lower()))
+    words = " ".join(letter_runs((text or "").lower()))
     if not words:
         return None
     letters = f" {words} ".encode("utf-32-le")
@@ -137,7 +142,7 @@ def identify(text: Column, profiles: dict[str, np.ndarray], size: int = PROFILE_
 def has_letter(text: Column) -> Column:
     @F.arrow_udf("boolean")
     def found(texts: pa.Array) -> pa.Array:
-        return pa.array([LETTERS.search(value.as_py() or "") is not None for value in texts], pa.bool_())
+        return pa.array([bool(letter_runs(value.as_py())) for value in texts], pa.bool_())
 
     return found(text)
 
