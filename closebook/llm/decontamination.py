@@ -36,12 +36,13 @@ from closebook.functions.lineage import checkpoint_dir
 from closebook.llm.suffix_automaton import WindowAutomaton
 
 WINDOW = 10
-PART_WORDS = 1_000_000
+# An automaton takes about 800 bytes a word, and every scanning worker holds one.
+PART_WORDS = 200_000
 # A-Z to lower case and every separator to a blank, byte by byte.
 NORMAL = bytes(ord(" ") if c < 128 and not chr(c).isalnum() else c for c in range(256)).translate(
     bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode()))
 
-# Texts that a task takes apart into words together; a longer text stands alone.
+# Texts that a task reads with one automaton before it loads the next; a longer text stands alone.
 SLICE_BYTES = 1 << 23
 
 HITS = "struct<n_words:bigint,n_hit:bigint,items:array<string>>"
@@ -89,21 +90,27 @@ def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return found
 
 
-def find_leaks(texts: list[list[bytes]], parts: list[str]) -> list[tuple[list[tuple[int, int]], set]]:
-    """For each text, given as words, its spans of leaked words and the items they come from."""
+def find_leaks(texts: list[bytes | None], parts: list[str]) -> list[tuple[int, list[tuple[int, int]], set]]:
+    """For each text its number of words, its spans of leaked words and the items they come from.
+
+    Only one text at a time is held as words, which take many times its size.
+    """
+    sizes = [0] * len(texts)
     spans: list[list[tuple[int, int]]] = [[] for _ in texts]
     names: list[set] = [set() for _ in texts]
     for part in parts:
         automaton = _automaton(part)
-        for i, words in enumerate(texts):
+        for i, text in enumerate(texts):
+            words = words_of(text)
             found, items = automaton.hits(words)
+            sizes[i] = len(words)
             spans[i] += found
             names[i] |= items
-    return [(joined(own), items) for own, items in zip(spans, names)]
+    return [(size, joined(own), items) for size, own, items in zip(sizes, spans, names)]
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in slices whose words fit in memory together."""
+    """``texts`` in slices of bounded size."""
     start = size = 0
     for i, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
         if i > start and size + length > SLICE_BYTES:
@@ -123,9 +130,8 @@ def scan_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     def leaks(texts: pa.Array) -> pa.Array:
         rows = []
         for own in _slices(texts):
-            words = [words_of(value) for value in own.to_pylist()]
-            rows += [{"n_words": len(w), "n_hit": sum(b - a for a, b in spans), "items": sorted(n for n in names if n is not None)}
-                     for w, (spans, names) in zip(words, find_leaks(words, parts))]
+            rows += [{"n_words": size, "n_hit": sum(b - a for a, b in spans), "items": sorted(n for n in names if n is not None)}
+                     for size, spans, names in find_leaks(own.to_pylist(), parts)]
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))]))
 
     return docs.select(F.struct("*").alias("row"), leaks(F.col(text).cast("binary")).alias("found")).select("row", "found.*")
@@ -149,12 +155,11 @@ def without_leaks(texts: list[bytes], parts: list[str], most_share: float) -> li
     cleaned: list[bytes | None] = list(texts)
     waiting = list(range(len(texts)))
     while waiting:
-        words = [words_of(cleaned[i]) for i in waiting]
         changed = []
-        for i, own, (spans, _) in zip(waiting, words, find_leaks(words, parts)):
+        for i, (size, spans, _) in zip(waiting, find_leaks([cleaned[i] for i in waiting], parts)):
             if not spans:
                 continue
-            if sum(b - a for a, b in spans) > most_share * len(own):
+            if sum(b - a for a, b in spans) > most_share * size:
                 cleaned[i] = None
             else:
                 cleaned[i] = _cut(cleaned[i], spans)

@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 WORDS = re.compile(r"[^\W\d_]+")
-PIECE = 1 << 20
+PIECE = 1 << 17
 # Different n-grams that a task keeps per language before it passes its counts on.
 KEPT_GRAMS = 1 << 20
+# N-grams of single texts that a task holds before it adds them up.
+WAITING_GRAMS = 1 << 20
 
 Counts = tuple[np.ndarray, np.ndarray]
 
@@ -77,15 +79,25 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         return pa.RecordBatch.from_arrays(
             [pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(times)], ["lang", "gram", "times"])
 
-    for batch in batches:
-        found: dict[str, list[Counts]] = {}
-        for language, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            if (counts := count_grams(text.as_py())) is not None:
-                found.setdefault(language, []).append(counts)
+    def add_up() -> None:
         for language, parts in found.items():
             kept[language] = _added(parts + ([kept[language]] if language in kept else []))
-            if len(kept[language][0]) > KEPT_GRAMS:
-                yield passed_on(language)
+        found.clear()
+
+    found: dict[str, list[Counts]] = {}
+    waiting = 0
+    for batch in batches:
+        for language, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if (counts := count_grams(text.as_py())) is None:
+                continue
+            found.setdefault(language, []).append(counts)
+            waiting += len(counts[0])
+            if waiting > WAITING_GRAMS:
+                add_up()
+                waiting = 0
+                for full in [language for language, (grams, _) in kept.items() if len(grams) > KEPT_GRAMS]:
+                    yield passed_on(full)
+    add_up()
     for language in list(kept):
         yield passed_on(language)
 

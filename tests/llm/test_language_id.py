@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from closebook.llm import language_id
@@ -70,3 +72,19 @@ def test_the_closest_profile_wins_by_direct_distance(spark):
                     for lang, t in (("de", texts[1]), ("en", texts[0]))}
         nearest = min(distance, key=lambda lang: (distance[lang], lang))
         assert (row["x"]["lang"], row["x"]["score"]) == (nearest, 1 - distance[nearest] / (20 * len(own)))
+
+
+def test_adding_up_sooner_does_not_change_the_counts(monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de", "en", "en"] * 5, "text": ["river stone", "fluß", None, "lamp"] * 5})
+
+    def totals():
+        found = Counter()
+        for part in language_id._count_by_language(iter([batch, batch])):
+            for language, gram, times in zip(*(column.to_pylist() for column in part.columns)):
+                found[language, gram] += times
+        return found
+
+    whole = totals()
+    monkeypatch.setattr(language_id, "WAITING_GRAMS", 20)
+    monkeypatch.setattr(language_id, "KEPT_GRAMS", 15)
+    assert totals() == whole and whole["de", ord("ß")] == 10
