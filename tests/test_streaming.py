@@ -45,6 +45,49 @@ def test_stream_keeps_each_line_once_across_restarts(spark, scratch_dir):
     assert actuals[(MAY, "A6300")]["last_loaded_at"] == T3
 
 
+def test_stream_stays_small_and_right_over_many_batches(spark, scratch_dir, monkeypatch):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from closebook.operators.ledger import ledger_lines
+
+    monkeypatch.setattr(ledger_stream, "MERGED", 2)
+    table, totals = os.path.join(scratch_dir, "ledger"), os.path.join(scratch_dir, "totals")
+    rng = random.Random(5)
+    # Made up for the test: the same few lines again and again, at any load time, period and account, some without an amount.
+    rows = [[gl(rng.choice([MAY, JUN]), rng.choice(["A4000", "A6300", None]), rng.choice([None, 1, 2, 3, 4]),
+                gl_line_id=rng.randint(1, 20) * 4_000_000, loaded_at=T1 + dt.timedelta(hours=rng.randrange(99)))
+             for _ in range(5)] for _ in range(10)]
+    batches = [frame(spark, "fact_gl_actuals", own) for own in rows]
+    writer = ledger_stream.LedgerBatchWriter(table, totals)
+    for number, batch in enumerate(batches):
+        writer(batch, number)
+        if number in (4, 8):   # lost after its last write: a new run repeats it
+            writer = ledger_stream.LedgerBatchWriter(table, totals)
+            writer(batch, number)
+        if number in (4, 8, 9):
+            expected = ledger_lines(frame(spark, "fact_gl_actuals", sum(rows[:number + 1], [])))
+            assert _same(ledger_stream.read_ledger_table(spark, table), expected)
+            assert _same(ledger_stream.read_monthly_actuals(spark, totals), expected.groupBy("month_start", "account_id").agg(
+                F.sum("amount_usd"), F.count(F.lit(1)), F.max("loaded_at")))
+    assert ledger_stream.parts_of(10) == [(1, 4), (3, 0)]
+
+
+def test_a_long_run_removes_what_it_merged(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ledger_stream, "MERGED", 2)
+    table, totals = os.path.join(scratch_dir, "ledger"), os.path.join(scratch_dir, "totals")
+    other = os.path.join(table, "level=0", "part=99x")
+    os.makedirs(other)
+    writer = ledger_stream.LedgerBatchWriter(table, totals)
+    for number in range(9):
+        writer(frame(spark, "fact_gl_actuals", [gl(JUN, "A4000", 1, gl_line_id=number + 1, loaded_at=T1)]), number)
+    os.rmdir(other)   # not written by the stream, so still there
+    assert len(os.listdir(os.path.join(table, "level=0"))) <= 5
+    assert len([n for n in os.listdir(totals) if n.startswith("ingest_batch")]) <= 3
+    assert ledger_stream.read_ledger_table(spark, table).count() == 9
+
+
 def test_period_publish_replaces_only_its_period(spark, scratch_dir):
     table = os.path.join(scratch_dir, "actuals")
     lines = frame(spark, "fact_gl_actuals", [
@@ -63,6 +106,11 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _same(left, right):
+    """Equal rows, NULL included."""
+    return sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, map(tuple, right.collect())))
+
+
 def test_stream_and_publish_equal_the_batch_ledger_on_odd_tables(spark, data_root, scratch_dir):
     from pyspark.sql import functions as F
 
