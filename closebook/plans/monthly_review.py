@@ -442,14 +442,14 @@ def _run_ledger_stream(spark, path, folder: str | None, purpose: str) -> str:
 def ledger_stream_ingest(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
                          folder: str | None = None) -> DataFrame:
     """Stream the ledger into a table holding each line once; the table afterwards."""
-    folder = _run_ledger_stream(spark, path, folder, "ledger_stream")
+    folder = _run_ledger_stream(spark, path, folder, "ledger_parts_stream")
     return ledger_stream.read_ledger_table(spark, f"{folder}/ledger")
 
 
 def streaming_monthly_actuals(spark, path, cfg: ReviewConfig = DEFAULT_CONFIG,
                               folder: str | None = None) -> DataFrame:
     """Actual totals per period and account kept by the ledger stream."""
-    folder = _run_ledger_stream(spark, path, folder, "monthly_actuals_stream")
+    folder = _run_ledger_stream(spark, path, folder, "actuals_parts_stream")
     totals = ledger_stream.read_monthly_actuals(spark, f"{folder}/monthly_actuals")
     return totals.withColumn("last_loaded_at", F.col("last_loaded_at").cast("timestamp"))
 
