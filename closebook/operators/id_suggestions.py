@@ -35,6 +35,10 @@ def unresolved_id_suggestions(tables) -> DataFrame:
     Two ids at most ``MOST_EDITS`` edits apart have a common form with as many
     characters left out, so they meet in an equi-join on these forms. Only the
     ids that meet are compared.
+
+    An id has dozens of forms, which the planner's estimate of a table's size
+    leaves out. The forms are therefore sorted and merged, never broadcast, and
+    spread over all tasks as they are made.
     """
     parents = dict(FOREIGN_KEY_PARENTS)
     parent = F.coalesce(*[F.when(F.col("child_column") == column, F.lit(table)) for column, table in parents.items()])
@@ -44,10 +48,12 @@ def unresolved_id_suggestions(tables) -> DataFrame:
     for column, table in parents.items():
         ids = tables[table].where(F.col(column).isNotNull()).select(F.lit(table).alias("parent_table"), F.col(column).alias("id"))
         existing = ids if existing is None else existing.unionByName(ids)
+    partitions = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+    existing = existing.repartition(partitions, "parent_table", "id").distinct()
     asked = _with_forms(missing.select("parent_table", "id"))
-    held = _with_forms(existing.distinct()).select("parent_table", "form", F.col("id").alias("existing_id"), F.col("plain").alias("existing"))
+    held = _with_forms(existing).select("parent_table", "form", F.col("id").alias("existing_id"), F.col("plain").alias("existing"))
     distance = F.levenshtein("plain", "existing")
-    near = (asked.join(held, ["parent_table", "form"])
+    near = (asked.join(held.hint("merge"), ["parent_table", "form"])
             .select("parent_table", "id", "existing_id", distance.alias("distance")).where(F.col("distance") <= MOST_EDITS)
             .distinct().groupBy("parent_table", "id", "distance")
             .agg(F.count(F.lit(1)).alias("ids"), F.min("existing_id").alias("one"))

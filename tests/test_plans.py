@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
 
@@ -41,3 +42,8 @@ def test_plan_has_no_python_and_no_cartesian_product(spark, sf001, name):
     plan = _physical_plan(getattr(monthly_review, name)(spark, sf001))
     assert not any(op in plan for op in PYTHON_OPERATORS), plan
     assert "CartesianProduct" not in plan, plan
+
+
+def test_forms_of_ids_are_never_broadcast(spark, sf001):
+    plan = _physical_plan(monthly_review.unresolved_id_suggestions(spark, sf001))
+    assert re.findall(r"(\w+Join)[^\n]*\nLeft keys[^\n]*\bform#", plan) == ["SortMergeJoin"], plan
