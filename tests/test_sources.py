@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from closebook.plans import monthly_review
 from closebook.sources.contracts import DIM_REGION
 from closebook.sources.extracts import export_extract
 from closebook.sources.loader import FinanceTables, SchemaMismatchError, load_table
+from closebook.sources.workspace import work_folder
 from tests.builders import dims
 
 
@@ -119,3 +121,14 @@ def test_extra_and_reordered_columns_are_reported(spark):
     reordered = region.select(*reversed(region.columns)).schema
     assert schema_differences(reordered, DIM_REGION) == ["columns out of declared order"]
     assert schema_differences(region.schema, DIM_REGION) == []
+
+
+@pytest.mark.parametrize("purpose", [
+    "close_controls",
+])
+def test_outputs_go_to_the_default_warehouse_of_a_cluster(purpose):
+    warehouse = f"file:{os.getcwd()}/spark-warehouse"
+    # A made-up session: a cluster's, with the warehouse folder that Spark takes without a setting.
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse},
+                              sparkContext=SimpleNamespace(master="spark://cluster:7077"))
+    assert work_folder(session, purpose, "/data").startswith(f"{warehouse}/closebook/{purpose}/")
