@@ -128,6 +128,7 @@ def test_extra_and_reordered_columns_are_reported(spark):
     "actuals",
     "customer_status",
     "ledger_parts",
+    "ledger_parts_stream",
 ])
 def test_outputs_go_to_the_default_warehouse_of_a_cluster(purpose):
     warehouse = f"file:{os.getcwd()}/spark-warehouse"
