@@ -129,6 +129,7 @@ def test_extra_and_reordered_columns_are_reported(spark):
     "customer_status",
     "ledger_parts",
     "ledger_parts_stream",
+    "monthly_finance_review",
 ])
 def test_outputs_go_to_the_default_warehouse_of_a_cluster(purpose):
     warehouse = f"file:{os.getcwd()}/spark-warehouse"
