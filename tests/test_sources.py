@@ -131,6 +131,7 @@ def test_extra_and_reordered_columns_are_reported(spark):
     "ledger_parts_stream",
     "monthly_finance_review",
     "bi_extracts",
+    "value_profile",
 ])
 def test_outputs_go_to_the_default_warehouse_of_a_cluster(purpose):
     warehouse = f"file:{os.getcwd()}/spark-warehouse"
