@@ -132,6 +132,7 @@ def test_extra_and_reordered_columns_are_reported(spark):
     "monthly_finance_review",
     "bi_extracts",
     "value_profile",
+    "actuals_parts_stream",
 ])
 def test_outputs_go_to_the_default_warehouse_of_a_cluster(purpose):
     warehouse = f"file:{os.getcwd()}/spark-warehouse"
