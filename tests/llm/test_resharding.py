@@ -31,6 +31,28 @@ def test_moves_equal_the_cheapest_of_all_flows():
             assert cheapest is None or sum(m[2] for m in moves) == cheapest
 
 
+def test_moves_are_cheapest_where_distances_differ():
+    for costs in ([[0, 1, 5], [1, 0, 2], [5, 2, 0]], [[0, 3, 1], [1, 0, 4], [2, 1, 0]], [[2, 0, 1], [0, 1, 1], [3, 1, 0]]):
+        for sizes in itertools.product(range(4), repeat=3):
+            for capacities in itertools.product(range(4), repeat=3):
+                if sum(sizes) != sum(capacities) or sum(sizes) > 5:
+                    continue
+                moves = fewest_moves(sizes, capacities, costs)
+                kept = [s - sum(m[2] for m in moves if m[0] == i) for i, s in enumerate(sizes)]
+                assert [k + sum(m[2] for m in moves if m[1] == i) for i, k in enumerate(kept)] == list(capacities)
+                units = [i for i, s in enumerate(sizes) for _ in range(s)]
+                places = [i for i, c in enumerate(capacities) for _ in range(c)]
+                cheapest = min(sum(costs[a][b] for a, b in zip(units, order)) for order in itertools.permutations(places))
+                assert sum(costs[a][b] * n for a, b, n in moves) + sum(costs[i][i] * k for i, k in enumerate(kept)) == cheapest
+
+
+def test_near_shards_exchange_first(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(600)]).withColumn("at", F.when(F.col("doc_id") < 300, 0).otherwise(1))
+    near_first = [[0, 1, 9], [1, 0, 1], [9, 1, 0]]
+    moved = rebalance(docs, 3, F.col("at"), costs=near_first).where("shard != old_shard")
+    assert {tuple(r) for r in moved.select("old_shard", "shard").distinct().collect()} == {(0, 1), (1, 2)}
+
+
 def test_shards_are_even_and_numbered_without_gaps(spark):
     texts = ODD_TEXTS + [prose(i, 5 + i % 60) for i in range(1500)]
     rows = rebalance(documents(spark, texts), 8).collect()
