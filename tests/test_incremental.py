@@ -33,13 +33,14 @@ def test_late_months_and_restarts_give_the_same_status(spark, scratch_dir):
 
 def test_only_new_files_are_profiled(spark, data_root, scratch_dir):
     source, stored, whole = (os.path.join(scratch_dir, name) for name in ("source", "profile", "whole"))
-    shutil.copytree(os.path.join(data_root, "sf0.001"), source,
-                    ignore=lambda _, names: [n for n in names if not n.startswith(("dim_", "fact_"))])
+    tables = os.path.join(data_root, "sf0.001")
     invoices = os.path.join(source, "fact_invoice.parquet")
-    first = spark.read.parquet(os.path.join(data_root, "sf0.001", "fact_invoice.parquet"))
-    os.rename(invoices, os.path.join(scratch_dir, "first.parquet"))
-    os.mkdir(invoices)
-    shutil.copy(os.path.join(scratch_dir, "first.parquet"), os.path.join(invoices, "first.parquet"))
+    os.makedirs(invoices)
+    for name in os.listdir(tables):
+        if name.startswith(("dim_", "fact_")):
+            copy = os.path.join(invoices, "first.parquet") if name == "fact_invoice.parquet" else os.path.join(source, name)
+            shutil.copyfile(os.path.join(tables, name), copy)
+    first = spark.read.parquet(os.path.join(tables, "fact_invoice.parquet"))
 
     def rows(profile):
         return {tuple(r)[:2]: tuple(r)[2:] for r in value_profile.read_profile(spark, profile).collect()}
