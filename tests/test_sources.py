@@ -140,3 +140,20 @@ def test_outputs_go_to_the_default_warehouse_of_a_cluster(purpose):
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse},
                               sparkContext=SimpleNamespace(master="spark://cluster:7077"))
     assert work_folder(session, purpose, "/data").startswith(f"{warehouse}/closebook/{purpose}/")
+
+
+@pytest.mark.parametrize("purpose", [
+    "actuals",
+])
+def test_outputs_of_a_cluster_without_a_named_warehouse_go_to_its_checkpoint_folder(purpose):
+    def folder(warehouse: str, master: str) -> str:
+        # A made-up session that names a checkpoint folder.
+        session = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse, "spark.checkpoint.dir": "hdfs://shared/ck"},
+                                  sparkContext=SimpleNamespace(master=master))
+        return work_folder(session, purpose, "/data").rsplit("/", 1)[0]
+
+    unnamed = f"file:{os.getcwd()}/spark-warehouse"
+    for cluster in ("spark://cluster:7077", "local-cluster[3,2,3000]"):
+        assert folder(unnamed, cluster) == f"hdfs://shared/ck/closebook/{purpose}"
+        assert folder("hdfs://tables", cluster) == f"hdfs://tables/closebook/{purpose}"
+    assert folder(unnamed, "local[*]") == f"{unnamed}/closebook/{purpose}"
