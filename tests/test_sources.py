@@ -147,6 +147,7 @@ def test_outputs_go_to_the_default_warehouse_of_a_cluster(purpose):
     "ledger_parts",
     "monthly_finance_review",
     "bi_extracts",
+    "value_profile",
 ])
 def test_outputs_of_a_cluster_without_a_named_warehouse_go_to_its_checkpoint_folder(purpose):
     def folder(warehouse: str, master: str) -> str:
