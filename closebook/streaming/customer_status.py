@@ -28,7 +28,7 @@ def follow_balances(spark: SparkSession, source: str, balances: str, checkpoint:
         changed.write.mode("overwrite").parquet(f"{balances}/{BATCH_COLUMN}={batch_id}")
 
     rows = (spark.readStream.schema(CONTRACTS["fact_subscription_mrr"].schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(stream_source(source)))
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(stream_source(spark, source)))
     (rows.groupBy("customer_id", "month_start").agg(F.sum("ending_mrr_usd").alias("balance"))
      .writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

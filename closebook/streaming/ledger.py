@@ -36,8 +36,6 @@ records which files were consumed; a table belongs to one checkpoint.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -57,13 +55,6 @@ LEDGER_SCHEMA = FACT_GL_ACTUALS.schema.add("id_range", LongType())
 TOTALS_COLUMNS = ["month_start", "account_id", "amount_usd", "line_count", "last_loaded_at"]
 
 
-def stream_source(path: str) -> str:
-    """A path a file stream can watch: a folder as is, a single file as a one-file glob."""
-    if os.path.isfile(path):
-        return path[:-1] + f"[{path[-1]}]"
-    return path
-
-
 def _id_range() -> Column:
     return F.floor(F.col("gl_line_id") / IDS_PER_RANGE).alias("id_range")
 
@@ -95,6 +86,14 @@ def _hadoop_path(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a folder as is, a single file as a one-file glob."""
+    found, files = _hadoop_path(spark, path)
+    if files.exists(found) and files.getFileStatus(found).isFile():
+        return path[:-1] + f"[{path[-1]}]"
+    return path
+
+
 def _latest(spark: SparkSession, folder: str, column: str) -> int:
     """The highest number among the folders ``column=number`` that were written to the end."""
     path, files = _hadoop_path(spark, folder)
@@ -218,7 +217,7 @@ def ingest_ledger(spark: SparkSession, source: str, ledger_table: str, checkpoin
     stopped.
     """
     reader = spark.readStream.schema(FACT_GL_ACTUALS.schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(stream_source(source)).writeStream
+    query = (reader.parquet(stream_source(spark, source)).writeStream
              .foreachBatch(LedgerBatchWriter(ledger_table, totals_table))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

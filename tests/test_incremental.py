@@ -31,6 +31,14 @@ def test_late_months_and_restarts_give_the_same_status(spark, scratch_dir):
         assert {tuple(r) for r in customer_status(current_balances(spark, balances)).collect()} == expected
 
 
+def test_balances_are_followed_from_one_file_named_by_a_uri(spark, scratch_dir):
+    frame(spark, "fact_subscription_mrr", [_mrr("C1", month(2026, 6), 10)]).coalesce(1).write.parquet(f"{scratch_dir}/in")
+    [file] = spark.read.parquet(f"{scratch_dir}/in").inputFiles()
+    assert file.startswith("file:/")
+    follow_balances(spark, file, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    assert [tuple(r)[:3] for r in current_balances(spark, f"{scratch_dir}/out").collect()] == [("C1", month(2026, 6), d(10))]
+
+
 def test_only_new_files_are_profiled(spark, data_root, scratch_dir):
     source, stored, whole = (os.path.join(scratch_dir, name) for name in ("source", "profile", "whole"))
     tables = os.path.join(data_root, "sf0.001")
