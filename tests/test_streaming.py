@@ -45,6 +45,15 @@ def test_stream_keeps_each_line_once_across_restarts(spark, scratch_dir):
     assert actuals[(MAY, "A6300")]["last_loaded_at"] == T3
 
 
+def test_stream_reads_one_file_named_by_a_uri(spark, scratch_dir):
+    _load(spark, scratch_dir, "load", [gl(JUN, "A4000", 10, gl_line_id=1), gl(JUN, "A4000", 20, gl_line_id=2)])
+    [file] = spark.read.parquet(os.path.join(scratch_dir, "load")).inputFiles()
+    assert file.startswith("file:/")
+    table, totals, checkpoint = (os.path.join(scratch_dir, n) for n in ("ledger", "totals", "ckpt"))
+    ledger_stream.ingest_ledger(spark, file, table, checkpoint, totals_table=totals)
+    assert {r["gl_line_id"] for r in ledger_stream.read_ledger_table(spark, table).collect()} == {1, 2}
+
+
 def test_stream_stays_small_and_right_over_many_batches(spark, scratch_dir, monkeypatch):
     import random
 
