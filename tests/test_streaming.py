@@ -52,6 +52,8 @@ def test_stream_reads_one_file_named_by_a_uri(spark, scratch_dir):
     table, totals, checkpoint = (os.path.join(scratch_dir, n) for n in ("ledger", "totals", "ckpt"))
     ledger_stream.ingest_ledger(spark, file, table, checkpoint, totals_table=totals)
     assert {r["gl_line_id"] for r in ledger_stream.read_ledger_table(spark, table).collect()} == {1, 2}
+    [actuals] = ledger_stream.read_monthly_actuals(spark, totals).collect()
+    assert (actuals["amount_usd"], actuals["line_count"]) == (d(30), 2)
 
 
 def test_stream_stays_small_and_right_over_many_batches(spark, scratch_dir, monkeypatch):
