@@ -161,3 +161,17 @@ def test_outputs_of_a_cluster_without_a_named_warehouse_go_to_its_checkpoint_fol
         assert folder(unnamed, cluster) == f"hdfs://shared/ck/closebook/{purpose}"
         assert folder("hdfs://tables", cluster) == f"hdfs://tables/closebook/{purpose}"
     assert folder(unnamed, "local[*]") == f"{unnamed}/closebook/{purpose}"
+
+
+@pytest.mark.parametrize("purpose", [
+    "ledger_parts",
+])
+def test_an_unnamed_warehouse_is_known_after_the_working_folder_changed(spark, purpose, tmp_path, monkeypatch):
+    started = spark._jvm.java.io.File("spark-warehouse").getCanonicalFile().toURI().toString().rstrip("/")
+    # A made-up session of a cluster, begun in the folder that this test leaves.
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": started, "spark.checkpoint.dir": "hdfs://shared/ck"},
+                              sparkContext=SimpleNamespace(master="spark://cluster:7077"), _jvm=spark._jvm)
+    monkeypatch.chdir(tmp_path)
+    assert work_folder(session, purpose, "/data").startswith(f"hdfs://shared/ck/closebook/{purpose}/")
+    session.conf["spark.sql.warehouse.dir"] = "file:/shared/spark-warehouse"
+    assert work_folder(session, purpose, "/data").startswith(f"file:/shared/spark-warehouse/closebook/{purpose}/")
