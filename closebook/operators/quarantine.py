@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators.ledger import ledger_lines
 from closebook.sources.contracts import FACT_GL_ACTUALS
-from closebook.sources.extracts import check_replaceable
+from closebook.sources.extracts import SUCCESS_MARKERS, check_replaceable
 
 # Dimensions that every ledger line must resolve to, in the order reasons are listed.
 REQUIRED = ("account", "department", "region")
@@ -34,7 +34,7 @@ def write_ledger_parts(tables, folder: str) -> DataFrame:
     """
     check_replaceable(folder)
     split = split_ledger(tables)
-    (split.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (split.write.mode("overwrite").option("partitionOverwriteMode", "static").option(SUCCESS_MARKERS, True)
      .partitionBy("status").parquet(folder))
     written = tables.spark.read.schema(split.schema).parquet(folder)
     return written.where(F.col("status") == QUARANTINED).select(

@@ -169,3 +169,16 @@ def test_quarantine_reruns_under_dynamic_overwrite(spark, data_root, scratch_dir
         assert first and _rows(monthly_review.ledger_quarantine(spark, folder, folder=parts)) == first
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_quarantine_reruns_on_a_cluster_without_success_markers(spark, data_root, scratch_dir):
+    from closebook.plans import monthly_review
+
+    folder, parts = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "parts")
+    hadoop, markers = spark.sparkContext._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    hadoop.set(markers, "false")
+    try:
+        first = _rows(monthly_review.ledger_quarantine(spark, folder, folder=parts))
+        assert first and _rows(monthly_review.ledger_quarantine(spark, folder, folder=parts)) == first
+    finally:
+        hadoop.unset(markers)
