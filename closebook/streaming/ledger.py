@@ -42,6 +42,7 @@ from pyspark.sql.types import LongType
 
 from closebook.operators.ledger import first_copies, ledger_lines
 from closebook.sources.contracts import FACT_GL_ACTUALS
+from closebook.sources.extracts import SUCCESS_MARKERS
 
 BATCH_COLUMN = "ingest_batch"
 # Files that one micro-batch takes, which bounds what it keeps in memory.
@@ -141,7 +142,8 @@ class LedgerBatchWriter:
 
     def _write(self, df: DataFrame, folder: str, unread_from: int, *partitions: str) -> None:
         # A replayed batch replaces all that its first attempt left, whatever the session's overwrite mode.
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(folder)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static").option(SUCCESS_MARKERS, True)
+         .partitionBy(*partitions).parquet(folder))
         self._written[folder] = unread_from
 
     def _write_part(self, lines: DataFrame, level: int, part: int) -> None:

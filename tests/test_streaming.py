@@ -56,6 +56,18 @@ def test_stream_reads_one_file_named_by_a_uri(spark, scratch_dir):
     assert (actuals["amount_usd"], actuals["line_count"]) == (d(30), 2)
 
 
+def test_stream_is_read_on_a_cluster_without_success_markers(spark, scratch_dir):
+    _load(spark, scratch_dir, "load", [gl(JUN, "A4000", 10, gl_line_id=1), gl(JUN, "A4000", 20, gl_line_id=2)])
+    table, totals, checkpoint = (os.path.join(scratch_dir, n) for n in ("ledger", "totals", "ckpt"))
+    hadoop, markers = spark.sparkContext._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    hadoop.set(markers, "false")
+    try:
+        ledger_stream.ingest_ledger(spark, os.path.join(scratch_dir, "load"), table, checkpoint, totals_table=totals)
+    finally:
+        hadoop.unset(markers)
+    assert {r["gl_line_id"] for r in ledger_stream.read_ledger_table(spark, table).collect()} == {1, 2}
+
+
 def test_stream_stays_small_and_right_over_many_batches(spark, scratch_dir, monkeypatch):
     import random
 
