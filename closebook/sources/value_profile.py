@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,9 @@ def update_profile(spark: SparkSession, folder: str, profile: str) -> list[str]:
         schema = CONTRACTS[contract.name].schema
         delivered = spark.read.schema(schema).parquet(table_path(folder, contract.name)).inputFiles()
         if new := sorted(set(delivered) - seen):
-            parts.append(profile_rows(spark.read.schema(schema).parquet(*new), contract.name, new))
+            # Spark lists files as URIs, with their names escaped, and reads plain paths.
+            rows = spark.read.schema(schema).parquet(*map(unquote, new))
+            parts.append(profile_rows(rows, contract.name, new))
             added += new
     if parts:
         run = hashlib.sha1("\n".join(added).encode()).hexdigest()

@@ -6,6 +6,7 @@ import os
 import shutil
 
 from closebook.sources import value_profile
+from closebook.sources.contracts import CONTRACTS
 from closebook.streaming.customer_status import current_balances, customer_status, follow_balances
 from tests.builders import d, frame, month
 
@@ -68,3 +69,14 @@ def test_only_new_files_are_profiled(spark, data_root, scratch_dir):
     assert after["fact_invoice", "invoice_id"][0] == before["fact_invoice", "invoice_id"][0] + 1
     value_profile.update_profile(spark, source, whole)
     assert rows(whole) == after
+
+
+def test_files_in_a_folder_with_a_space_are_profiled(spark, scratch_dir):
+    source, stored = os.path.join(scratch_dir, "month end"), os.path.join(scratch_dir, "profile")
+    for name in CONTRACTS:
+        rows = [_mrr("C1", month(2026, 6), 10)] if name == "fact_subscription_mrr" else []
+        frame(spark, name, rows).coalesce(1).write.parquet(f"{source}/{name}.parquet")
+    assert value_profile.update_profile(spark, source, stored)
+    counts = {tuple(r)[:2]: r["value_count"] for r in value_profile.read_profile(spark, stored).collect()}
+    assert counts["fact_subscription_mrr", "customer_id"] == 1 and counts["fact_invoice", "invoice_id"] == 0
+    assert value_profile.update_profile(spark, source, stored) == []
