@@ -168,6 +168,7 @@ def test_outputs_of_a_cluster_without_a_named_warehouse_go_to_its_checkpoint_fol
     "ledger_parts_stream",
     "value_profile",
     "actuals_parts_stream",
+    "bi_extracts",
 ])
 def test_an_unnamed_warehouse_is_known_after_the_working_folder_changed(spark, purpose, tmp_path, monkeypatch):
     started = spark._jvm.java.io.File("spark-warehouse").getCanonicalFile().toURI().toString().rstrip("/")
